@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlake.operators.transforms import clean_orders, conform_columns, enrich_orders
+from orderlake.operators.transforms import ENRICH_ORDERS_SQL, clean_orders, conform_columns, enrich_orders
 from orderlake.schemas import KEY_COLUMNS
 from orderlake.sources.tables import read_table
 
@@ -143,3 +143,47 @@ def summary_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFram
 def elt_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage row counts of an in-memory ELT run over the landing orders."""
     return stage_counts(read_table(spark, tables_dir, "landing_orders"))
+
+
+# DuckDB SQL stating the summaries over the enriched landing rows.
+def customer_month_summary_sql(orders_sql: str) -> str:
+    return (
+        "SELECT customer_id, order_month, sum(revenue) AS total_revenue, "
+        "CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, CAST(sum(quantity) AS BIGINT) AS total_quantity "
+        f"FROM ({orders_sql}) AS o GROUP BY customer_id, order_month"
+    )
+
+
+def category_month_summary_sql(orders_sql: str) -> str:
+    return (
+        "SELECT category, order_month, sum(revenue) AS total_revenue, "
+        "CAST(count(DISTINCT order_id) AS BIGINT) AS order_count, avg(unit_price) AS avg_unit_price "
+        f"FROM ({orders_sql}) AS o GROUP BY category, order_month"
+    )
+
+
+CUSTOMER_MONTH_SUMMARY_SQL = customer_month_summary_sql(ENRICH_ORDERS_SQL)
+CATEGORY_MONTH_SUMMARY_SQL = category_month_summary_sql(ENRICH_ORDERS_SQL)
+
+ELT_STAGE_COUNTS_SQL = (
+    "SELECT (SELECT CAST(count(*) AS BIGINT) FROM landing_orders) AS rows_in, "
+    f"(SELECT CAST(count(*) AS BIGINT) FROM ({ENRICH_ORDERS_SQL}) AS e) AS rows_clean, "
+    f"(SELECT CAST(count(*) AS BIGINT) FROM ({CUSTOMER_MONTH_SUMMARY_SQL}) AS c) AS customer_rows, "
+    f"(SELECT CAST(count(*) AS BIGINT) FROM ({CATEGORY_MONTH_SUMMARY_SQL}) AS g) AS category_rows"
+)
+
+SUMMARY_RECONCILIATION_SQL = (
+    "WITH o AS (SELECT order_month, sum(revenue) AS orders_revenue FROM "
+    f"({ENRICH_ORDERS_SQL}) AS e GROUP BY order_month), "
+    "c AS (SELECT order_month, sum(total_revenue) AS customer_revenue FROM "
+    f"({CUSTOMER_MONTH_SUMMARY_SQL}) AS s GROUP BY order_month), "
+    "g AS (SELECT order_month, sum(total_revenue) AS category_revenue FROM "
+    f"({CATEGORY_MONTH_SUMMARY_SQL}) AS s GROUP BY order_month) "
+    "SELECT o.order_month, orders_revenue, customer_revenue, category_revenue, "
+    "COALESCE((isnan(orders_revenue) AND isnan(customer_revenue) AND isnan(category_revenue)) OR "
+    "(NOT isnan(orders_revenue) AND NOT isnan(customer_revenue) AND NOT isnan(category_revenue) AND "
+    "abs(orders_revenue - customer_revenue) <= 1e-9 * greatest(abs(orders_revenue), abs(customer_revenue), 1e-300) AND "
+    "abs(orders_revenue - category_revenue) <= 1e-9 * greatest(abs(orders_revenue), abs(category_revenue), 1e-300)), false) AS balanced "
+    "FROM o LEFT JOIN c ON o.order_month IS NOT DISTINCT FROM c.order_month "
+    "LEFT JOIN g ON o.order_month IS NOT DISTINCT FROM g.order_month"
+)

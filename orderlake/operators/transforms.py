@@ -98,3 +98,53 @@ def clean_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def enrich_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned and enriched landing order rows."""
     return enrich_orders(clean_orders_job(spark, tables_dir))
+
+
+# DuckDB SQL stating clean_orders and enrich_orders, used to test the Spark
+# plans.  Patterns match those of orderlake.functions.parsing.
+_OUTER_SPACE_SQL = r"'^\s+|\s+$'"
+_DECIMAL_SQL = r"'^([+-]?[0-9]+)(\.[0-9]*)?$'"
+_FLOAT_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_FLOAT_WORDS_SQL = "('nan', '+nan', '-nan', 'inf', '+inf', '-inf', 'infinity', '+infinity', '-infinity')"
+_DATE_SQL = r"'^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$'"
+
+
+def cleaned_orders_sql(table: str, typed: bool) -> str:
+    """SQL of the cleaned rows of ``table``; ``typed`` when quantity and
+    unit_price are already numbers."""
+    if typed:
+        measures = "quantity, unit_price"
+    else:
+        q = f"regexp_replace(quantity, {_OUTER_SPACE_SQL}, '', 'g')"
+        p = f"regexp_replace(unit_price, {_OUTER_SPACE_SQL}, '', 'g')"
+        measures = (
+            f"TRY_CAST(NULLIF(regexp_extract({q}, {_DECIMAL_SQL}, 1), '') AS INTEGER) AS quantity, "
+            f"CASE WHEN regexp_matches({p}, {_FLOAT_SQL}) OR lower({p}) IN {_FLOAT_WORDS_SQL} "
+            f"THEN TRY_CAST({p} AS DOUBLE) END AS unit_price"
+        )
+    return (
+        "SELECT * FROM (SELECT order_id, customer_id, product_id, order_date, "
+        f"{measures}, upper(trim(category, ' ')) AS category FROM {table} "
+        "WHERE order_id IS NOT NULL AND customer_id IS NOT NULL AND product_id IS NOT NULL) AS typed "
+        "WHERE quantity > 0 AND unit_price > 0"
+    )
+
+
+def enriched_orders_sql(table: str, typed: bool) -> str:
+    """SQL of the cleaned and enriched rows of ``table``."""
+    d = f"regexp_replace(order_date, {_OUTER_SPACE_SQL}, '', 'g')"
+    iso = (
+        f"regexp_extract({d}, {_DATE_SQL}, 1) || '-' || lpad(regexp_extract({d}, {_DATE_SQL}, 2), 2, '0') "
+        f"|| '-' || lpad(regexp_extract({d}, {_DATE_SQL}, 3), 2, '0')"
+    )
+    return (
+        "SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, category, revenue, "
+        "strftime(d, '%Y-%m') AS order_month, CAST(year(d) AS INTEGER) AS order_year FROM ("
+        "SELECT *, CAST(quantity AS DOUBLE) * unit_price AS revenue, "
+        f"CASE WHEN regexp_matches({d}, {_DATE_SQL}) THEN try_strptime({iso}, '%Y-%m-%d') END AS d "
+        f"FROM ({cleaned_orders_sql(table, typed)}) AS cleaned) AS dated"
+    )
+
+
+CLEAN_ORDERS_SQL = cleaned_orders_sql("landing_orders", typed=False)
+ENRICH_ORDERS_SQL = enriched_orders_sql("landing_orders", typed=False)
