@@ -24,3 +24,10 @@ def source_file_counts(raw: DataFrame) -> DataFrame:
 def source_file_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows traced to their landing files."""
     return source_file_counts(read_table(spark, tables_dir, "raw_orders"))
+
+
+# DuckDB SQL stating source_file_counts over raw_orders.
+SOURCE_FILE_COUNTS_SQL = (
+    "SELECT _source_file, CAST(count(*) AS BIGINT) AS rows, min(_ingested_at) AS first_ingested_at, "
+    "max(_ingested_at) AS last_ingested_at FROM raw_orders GROUP BY _source_file"
+)

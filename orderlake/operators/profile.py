@@ -242,3 +242,32 @@ def approx_distinct_profile_job(spark: SparkSession, tables_dir: str) -> DataFra
 def profile_raw_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Full column profile of the raw orders."""
     return profile_table(read_table(spark, tables_dir, "raw_orders"))
+
+
+# DuckDB SQL stating the landing and raw profiles, used to test the plans.
+_LANDING_COLUMNS = ("order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price", "category", "landing_file")
+
+DISTINCT_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) + coalesce(max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS distinct_count FROM landing_orders"
+    for c in _LANDING_COLUMNS
+)
+
+NULL_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM landing_orders"
+    for c in _LANDING_COLUMNS
+)
+
+APPROX_DISTINCT_EXACT_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(DISTINCT {c}) AS BIGINT) AS estimate FROM landing_orders"
+    for c in _LANDING_COLUMNS
+)
+
+DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count({c}) AS BIGINT) AS count, avg(CAST({c} AS DOUBLE)) AS mean, "
+    f"stddev_samp(CAST({c} AS DOUBLE)) AS stddev, min(CAST({c} AS DOUBLE)) AS min, max(CAST({c} AS DOUBLE)) AS max FROM raw_orders"
+    for c in ("quantity", "unit_price")
+)
+
+VALUE_COUNTS_CATEGORY_SQL = "SELECT category, CAST(count(*) AS BIGINT) AS count FROM landing_orders GROUP BY category ORDER BY count DESC"
+
+DATE_RANGE_SQL = "SELECT min(order_date) AS earliest, max(order_date) AS latest FROM landing_orders"

@@ -109,19 +109,25 @@ _FLOAT_WORDS_SQL = "('nan', '+nan', '-nan', 'inf', '+inf', '-inf', 'infinity', '
 _DATE_SQL = r"'^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$'"
 
 
+def quantity_sql(expr: str) -> str:
+    """SQL reading a quantity from text as parse_quantity does."""
+    q = f"regexp_replace({expr}, {_OUTER_SPACE_SQL}, '', 'g')"
+    return f"TRY_CAST(NULLIF(regexp_extract({q}, {_DECIMAL_SQL}, 1), '') AS INTEGER)"
+
+
+def price_sql(expr: str) -> str:
+    """SQL reading a double from text as parse_double does."""
+    p = f"regexp_replace({expr}, {_OUTER_SPACE_SQL}, '', 'g')"
+    return f"CASE WHEN regexp_matches({p}, {_FLOAT_SQL}) OR lower({p}) IN {_FLOAT_WORDS_SQL} THEN TRY_CAST({p} AS DOUBLE) END"
+
+
 def cleaned_orders_sql(table: str, typed: bool) -> str:
     """SQL of the cleaned rows of ``table``; ``typed`` when quantity and
     unit_price are already numbers."""
     if typed:
         measures = "quantity, unit_price"
     else:
-        q = f"regexp_replace(quantity, {_OUTER_SPACE_SQL}, '', 'g')"
-        p = f"regexp_replace(unit_price, {_OUTER_SPACE_SQL}, '', 'g')"
-        measures = (
-            f"TRY_CAST(NULLIF(regexp_extract({q}, {_DECIMAL_SQL}, 1), '') AS INTEGER) AS quantity, "
-            f"CASE WHEN regexp_matches({p}, {_FLOAT_SQL}) OR lower({p}) IN {_FLOAT_WORDS_SQL} "
-            f"THEN TRY_CAST({p} AS DOUBLE) END AS unit_price"
-        )
+        measures = f"{quantity_sql('quantity')} AS quantity, {price_sql('unit_price')} AS unit_price"
     return (
         "SELECT * FROM (SELECT order_id, customer_id, product_id, order_date, "
         f"{measures}, upper(trim(category, ' ')) AS category FROM {table} "

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import to_double, to_int
+from orderlake.operators.transforms import price_sql, quantity_sql
 from orderlake.schemas import BUSINESS_COLUMNS
 from orderlake.session import new_run_root
 from orderlake.sources.tables import read_table
@@ -141,3 +142,33 @@ def upsert_latest_orders_job(spark: SparkSession, tables_dir: str, state_path: s
     seed.write.mode("overwrite").parquet(state_path)
     arrivals = arrivals_from_landing(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))
     return merge_into_state(spark, state_path, arrivals)
+
+
+# DuckDB SQL stating the version queries; ties are broken as the Spark plans
+# break them (latest time, then file, then the row's values, NULL lowest).
+_OTHERS_DESC = ", ".join(f"{c} DESC NULLS LAST" for c in _OTHER_COLUMNS)
+
+DUPLICATE_ORDER_GROUPS_SQL = (
+    "SELECT order_id, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST(count(DISTINCT ({', '.join(_OTHER_COLUMNS)})) AS BIGINT) AS versions, "
+    "CAST(count(DISTINCT landing_file) AS BIGINT) AS files "
+    "FROM landing_orders WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1"
+)
+
+LATEST_ORDER_VERSIONS_SQL = (
+    f"SELECT order_id, {', '.join(_OTHER_COLUMNS)}, landing_file, landed_at FROM ("
+    "SELECT o.*, f.landed_at, row_number() OVER (PARTITION BY o.order_id ORDER BY f.landed_at DESC NULLS LAST, "
+    f"o.landing_file DESC, {_OTHERS_DESC}) AS rn "
+    "FROM landing_orders o LEFT JOIN landing_files f USING (landing_file) WHERE o.order_id IS NOT NULL) AS ranked WHERE rn = 1"
+)
+
+UPSERT_LATEST_ORDERS_SQL = (
+    "SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, category, updated_at FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY prio DESC, updated_at DESC NULLS LAST, "
+    f"{_OTHERS_DESC}) AS rn FROM ("
+    "SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, category, _ingested_at AS updated_at, 0 AS prio "
+    "FROM raw_orders WHERE order_id IS NOT NULL UNION ALL "
+    f"SELECT order_id, customer_id, product_id, order_date, {quantity_sql('quantity')}, {price_sql('unit_price')}, category, "
+    "f.landed_at, 1 FROM landing_orders o LEFT JOIN landing_files f USING (landing_file) WHERE order_id IS NOT NULL"
+    ") AS u) AS ranked WHERE rn = 1"
+)

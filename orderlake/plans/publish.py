@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlake.operators.summaries import category_month_summary_sql, customer_month_summary_sql
+from orderlake.operators.transforms import enriched_orders_sql
 from orderlake.operators.serving import preview_orders, ranked_categories, ranked_customers, top_orders
 from orderlake.plans.ingest import read_raw_partitions
 from orderlake.plans.load import load_curated, load_report
@@ -90,3 +92,32 @@ def partition_pruned_read_job(spark: SparkSession, tables_dir: str) -> DataFrame
     raw = read_table(spark, tables_dir, "raw_orders").select(*RAW_TYPED_SCHEMA.fieldNames())
     write_partitioned(raw, f"{root}/raw", ["order_date"])
     return read_raw_partitions(spark, f"{root}/raw", "2025-06-01", "2025-08-01")
+
+
+# DuckDB SQL stating the published tables built from raw_orders.
+TRANSFORM_VALIDATED_SQL = enriched_orders_sql("raw_orders", typed=True)
+REGISTER_PARTITIONED_TABLE_SQL = TRANSFORM_VALIDATED_SQL
+_CUSTOMER_SQL = customer_month_summary_sql(TRANSFORM_VALIDATED_SQL)
+_CATEGORY_SQL = category_month_summary_sql(TRANSFORM_VALIDATED_SQL)
+
+LOAD_CURATED_TABLES_SQL = (
+    f"SELECT 'category_summary' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({_CATEGORY_SQL}) AS g UNION ALL "
+    f"SELECT 'customer_summary', CAST(count(*) AS BIGINT) FROM ({_CUSTOMER_SQL}) AS c UNION ALL "
+    f"SELECT 'orders', CAST(count(*) AS BIGINT) FROM ({TRANSFORM_VALIDATED_SQL}) AS o"
+)
+SERVE_TOP_ORDERS_SQL = (
+    f"SELECT order_id, customer_id, category, revenue FROM ({TRANSFORM_VALIDATED_SQL}) AS o "
+    "ORDER BY revenue DESC, order_id, customer_id, category LIMIT 10"
+)
+SERVE_RANKED_CUSTOMERS_SQL = (
+    f"SELECT customer_id, order_month, total_revenue FROM ({_CUSTOMER_SQL}) AS c "
+    "ORDER BY total_revenue DESC, customer_id, order_month NULLS FIRST"
+)
+SERVE_RANKED_CATEGORIES_SQL = (
+    f"SELECT category, order_month, total_revenue, order_count FROM ({_CATEGORY_SQL}) AS g "
+    "ORDER BY total_revenue DESC, category NULLS FIRST, order_month NULLS FIRST"
+)
+PARTITION_PRUNED_READ_SQL = (
+    "SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, category, _ingested_at, _source_file "
+    "FROM raw_orders WHERE order_date >= '2025-06-01' AND order_date < '2025-08-01'"
+)

@@ -33,10 +33,14 @@ RESULT_COLUMNS = (
     "duplicate_values",
 )
 
-_NULL_LONG = F.lit(None).cast("long")
 
 
-def _result(rule: Rule, element_count: Column, unexpected: Column, success: Column, duplicates: Column = _NULL_LONG) -> Column:
+def _null_long() -> Column:
+    return F.lit(None).cast("long")
+
+
+def _result(rule: Rule, element_count: Column, unexpected: Column, success: Column, duplicates: Column | None = None) -> Column:
+    duplicates = _null_long() if duplicates is None else duplicates
     return F.struct(
         F.lit(rule.suite).alias("suite_name"),
         F.lit(rule.rule_id).alias("rule_id"),
@@ -103,11 +107,11 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
     row_index = {id(r): i for i, r in enumerate(row_rules)}
     for r in rules:
         if r.kind == ROW_COUNT:
-            structs.append(_result(r, rows, _NULL_LONG, _row_count_success(r, rows)))
+            structs.append(_result(r, rows, _null_long(), _row_count_success(r, rows)))
         elif r.kind == COLUMN_EXISTS:
-            structs.append(_result(r, rows, _NULL_LONG, F.lit(present(r))))
+            structs.append(_result(r, rows, _null_long(), F.lit(present(r))))
         elif not present(r):
-            structs.append(_result(r, rows, _NULL_LONG, F.lit(False)))
+            structs.append(_result(r, rows, _null_long(), F.lit(False)))
         elif r.kind == UNIQUE and r.column == unique_columns[0]:
             dup_rows = F.col("_dup_rows")
             structs.append(_result(r, rows, dup_rows, dup_rows == 0, F.col("_dup_values")))

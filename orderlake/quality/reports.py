@@ -16,6 +16,7 @@ from orderlake.quality.evaluate import evaluate_rules
 from orderlake.quality.rules import BETWEEN, IN_SET, MATCH_REGEX, NOT_NULL, Rule
 from orderlake.quality.store import read_results, run_report, store_results
 from orderlake.quality.suite import failed_rules, load_rules_table, retail_raw_suite, statistics
+from orderlake.operators.transforms import price_sql
 from orderlake.schemas import BUSINESS_COLUMNS, RETAIL_CATEGORIES
 from orderlake.session import new_run_root
 from orderlake.sources.tables import read_table
@@ -187,3 +188,189 @@ def quarantine_violations_job(spark: SparkSession, tables_dir: str) -> DataFrame
     path = new_run_root(spark, "quarantine")
     write_quarantine(_raw(spark, tables_dir), path)
     return read_quarantine(spark, path)
+
+
+def validate_raw_basic_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four basic checks of the raw orders, one row per check."""
+    return basic_checks(_raw(spark, tables_dir))
+
+
+# DuckDB SQL stating the quality reports, used to test the fused plans.
+# A Java-style '$' also matches before one final newline, so regex rules are
+# also tried on the value with one trailing newline removed.
+_RAW_CELLS = (
+    ("order_id", "order_id", "NULL"),
+    ("customer_id", "customer_id", "NULL"),
+    ("product_id", "product_id", "NULL"),
+    ("order_date", "order_date", "NULL"),
+    ("quantity", "CAST(quantity AS VARCHAR)", "CAST(quantity AS DOUBLE)"),
+    ("unit_price", "CAST(unit_price AS VARCHAR)", "unit_price"),
+    ("category", "category", "NULL"),
+)
+_LANDING_CELLS = (
+    ("order_id", "order_id", "NULL"),
+    ("customer_id", "customer_id", "NULL"),
+    ("product_id", "product_id", "NULL"),
+    ("order_date", "order_date", "NULL"),
+    ("quantity", "quantity", price_sql("quantity")),
+    ("unit_price", "unit_price", price_sql("unit_price")),
+    ("category", "category", "NULL"),
+    ("landing_file", "landing_file", "NULL"),
+)
+_RAW_COLUMN_NAMES = ("order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price", "category", "_ingested_at", "_source_file")
+_LANDING_COLUMN_NAMES = ("order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price", "category", "landing_file")
+
+
+def suite_results_sql(table: str, cells, column_names, suites=None, run: str = "''") -> str:
+    """SQL evaluating the declared rules of ``suites`` (all when None) on
+    ``table``, per run key ``run``."""
+    cell_sql = " UNION ALL ".join(
+        f"SELECT {run} AS run_id, '{name}' AS column_name, {text} AS text_value, CAST({num} AS DOUBLE) AS num_value FROM {table}"
+        for name, text, num in cells
+    )
+    where = "" if suites is None else "WHERE suite_name IN (" + ", ".join(f"'{s}'" for s in suites) + ")"
+    present = ", ".join(f"'{c}'" for c in column_names)
+    row_kinds = (
+        "'expect_column_values_to_not_be_null', 'expect_column_values_to_be_between', "
+        "'expect_column_values_to_match_regex', 'expect_column_values_to_be_in_set'"
+    )
+    return f"""
+WITH cells AS ({cell_sql}),
+runs AS (SELECT {run} AS run_id, count(*) AS n FROM {table} GROUP BY 1),
+rules AS (SELECT * FROM quality_rules {where}),
+rowrule AS (
+  SELECT c.run_id, r.rule_id, count(*) FILTER (WHERE CASE r.expectation_type
+      WHEN 'expect_column_values_to_not_be_null' THEN c.text_value IS NULL
+      WHEN 'expect_column_values_to_be_between' THEN c.text_value IS NOT NULL AND (c.num_value IS NULL OR isnan(c.num_value)
+           OR c.num_value < coalesce(r.min_value, '-inf'::DOUBLE) OR c.num_value > coalesce(r.max_value, 'inf'::DOUBLE))
+      WHEN 'expect_column_values_to_match_regex' THEN c.text_value IS NOT NULL AND NOT (regexp_matches(c.text_value, r.regex)
+           OR regexp_matches(regexp_replace(c.text_value, '\\n$', ''), r.regex))
+      WHEN 'expect_column_values_to_be_in_set' THEN c.text_value IS NOT NULL AND NOT list_contains(r.value_set, c.text_value)
+    END) AS unexpected
+  FROM rules r JOIN cells c ON c.column_name = r.column_name
+  WHERE r.expectation_type IN ({row_kinds})
+  GROUP BY c.run_id, r.rule_id
+),
+uniq AS (
+  SELECT g.run_id, r.rule_id, coalesce(sum(g.k) FILTER (WHERE g.k > 1), 0) AS unexpected
+  FROM rules r JOIN (SELECT run_id, column_name, text_value, count(*) AS k FROM cells WHERE text_value IS NOT NULL GROUP BY ALL) g
+    ON g.column_name = r.column_name
+  WHERE r.expectation_type = 'expect_column_values_to_be_unique'
+  GROUP BY g.run_id, r.rule_id
+),
+scored AS (
+  SELECT x.run_id, r.suite_name, r.rule_id, r.expectation_type, r.column_name, CAST(x.n AS BIGINT) AS element_count,
+    CAST(CASE
+      WHEN r.expectation_type IN ('expect_table_row_count_to_be_between', 'expect_column_to_exist') THEN NULL
+      WHEN r.column_name NOT IN ({present}) THEN NULL
+      WHEN r.expectation_type = 'expect_column_values_to_be_unique' THEN coalesce(u.unexpected, 0)
+      ELSE coalesce(rr.unexpected, 0) END AS BIGINT) AS unexpected_count
+  FROM rules r CROSS JOIN runs x
+  LEFT JOIN rowrule rr ON rr.rule_id = r.rule_id AND rr.run_id = x.run_id
+  LEFT JOIN uniq u ON u.rule_id = r.rule_id AND u.run_id = x.run_id
+)
+SELECT s.*, CASE
+    WHEN s.expectation_type = 'expect_table_row_count_to_be_between' THEN
+      s.element_count >= coalesce(r.min_value, '-inf'::DOUBLE) AND s.element_count <= coalesce(r.max_value, 'inf'::DOUBLE)
+    WHEN s.expectation_type = 'expect_column_to_exist' THEN s.column_name IN ({present})
+    ELSE coalesce(s.unexpected_count = 0, false) END AS success
+FROM scored s JOIN rules r USING (rule_id)
+"""
+
+
+_RAW_SUITE = suite_results_sql("raw_orders", _RAW_CELLS, _RAW_COLUMN_NAMES, ["retail_raw_suite"])
+_RAW_ALL_SUITES = suite_results_sql("raw_orders", _RAW_CELLS, _RAW_COLUMN_NAMES)
+_LANDING_PER_FILE = suite_results_sql("landing_orders", _LANDING_CELLS, _LANDING_COLUMN_NAMES, ["retail_raw_suite"], run="landing_file")
+
+VALIDATE_RAW_SUITE_SQL = (
+    f"SELECT rule_id, expectation_type, column_name, element_count, unexpected_count, success FROM ({_RAW_SUITE}) AS r"
+)
+DQ_SUITE_FROM_RULES_SQL = (
+    "SELECT suite_name, rule_id, expectation_type, column_name, element_count, unexpected_count, success FROM ("
+    f"{suite_results_sql('landing_orders', _LANDING_CELLS, _LANDING_COLUMN_NAMES)}) AS r"
+)
+DQ_STATISTICS_SQL = (
+    "SELECT suite_name, CAST(count(*) AS BIGINT) AS evaluated, CAST(count(*) FILTER (WHERE success) AS BIGINT) AS passed, "
+    "CAST(count(*) FILTER (WHERE NOT success) AS BIGINT) AS failed, count(*) FILTER (WHERE NOT success) = 0 AS success "
+    f"FROM ({_RAW_ALL_SUITES}) AS r GROUP BY suite_name"
+)
+DQ_FAILED_RULES_SQL = (
+    "SELECT rule_id, coalesce(column_name, 'table-level') AS \"column\", expectation_type "
+    f"FROM ({_RAW_SUITE}) AS r WHERE NOT success"
+)
+DQ_RESULT_STORE_SQL = (
+    "SELECT suite_name, rule_id, expectation_type, column_name, element_count, unexpected_count, success, run_id "
+    f"FROM ({_LANDING_PER_FILE}) AS r"
+)
+DQ_RUN_REPORT_SQL = (
+    "SELECT suite_name, run_id, CAST(count(*) AS BIGINT) AS evaluated, CAST(count(*) FILTER (WHERE success) AS BIGINT) AS passed, "
+    "CAST(count(*) FILTER (WHERE NOT success) AS BIGINT) AS failed, count(*) FILTER (WHERE NOT success) = 0 AS success "
+    f"FROM ({_LANDING_PER_FILE}) AS r GROUP BY suite_name, run_id"
+)
+
+DQ_ROW_COUNT_SQL = (
+    "SELECT CAST(count(*) AS BIGINT) AS row_count, CAST(1 AS BIGINT) AS min_value, CAST(NULL AS BIGINT) AS max_value, "
+    "count(*) >= 1 AS success FROM raw_orders"
+)
+DQ_COLUMN_EXISTS_SQL = (
+    "SELECT c AS column_name, c IN (SELECT column_name FROM (DESCRIBE raw_orders)) AS present FROM "
+    "(SELECT unnest(['order_id', 'customer_id', 'product_id', 'order_date', 'quantity', 'unit_price', 'category']) AS c) AS e"
+)
+DQ_NOT_NULL_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS element_count, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS unexpected_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS success FROM raw_orders"
+    for c in ("order_id", "customer_id")
+)
+DQ_UNIQUE_SQL = (
+    "WITH g AS (SELECT order_id, count(*) AS k FROM raw_orders WHERE order_id IS NOT NULL GROUP BY order_id) "
+    "SELECT 'order_id' AS column_name, (SELECT CAST(count(*) AS BIGINT) FROM raw_orders) AS element_count, "
+    "CAST(coalesce(sum(k) FILTER (WHERE k > 1), 0) AS BIGINT) AS unexpected_count, "
+    "coalesce(sum(k) FILTER (WHERE k > 1), 0) = 0 AS success, CAST(count(*) FILTER (WHERE k > 1) AS BIGINT) AS duplicate_values FROM g"
+)
+DQ_BETWEEN_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS element_count, "
+    f"CAST(count(*) FILTER (WHERE {c} IS NOT NULL AND (isnan(CAST({c} AS DOUBLE)) OR {c} < {lo} OR {c} > {hi})) AS BIGINT) AS unexpected_count, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND (isnan(CAST({c} AS DOUBLE)) OR {c} < {lo} OR {c} > {hi})) = 0 AS success, "
+    f"CAST({lo} AS DOUBLE) AS min_value, CAST({hi} AS DOUBLE) AS max_value FROM raw_orders"
+    for c, lo, hi in (("quantity", 1, 10000), ("unit_price", 0.01, 100000))
+)
+_REGEX_MISS = (
+    "order_date IS NOT NULL AND NOT (regexp_matches(order_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') "
+    "OR regexp_matches(regexp_replace(order_date, '\\n$', ''), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$'))"
+)
+DQ_REGEX_SQL = (
+    f"SELECT 'order_date' AS column_name, CAST(count(*) AS BIGINT) AS element_count, CAST(count(*) FILTER (WHERE {_REGEX_MISS}) AS BIGINT) AS unexpected_count, "
+    f"count(*) FILTER (WHERE {_REGEX_MISS}) = 0 AS success, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$' AS regex FROM raw_orders"
+)
+_SET = "('ELECTRONICS', 'CLOTHING', 'FOOD', 'FURNITURE', 'SPORTS', 'BOOKS', 'TOYS')"
+DQ_IN_SET_SQL = (
+    f"SELECT 'category' AS column_name, CAST(count(*) AS BIGINT) AS element_count, "
+    f"CAST(count(*) FILTER (WHERE category IS NOT NULL AND category NOT IN {_SET}) AS BIGINT) AS unexpected_count, "
+    f"count(*) FILTER (WHERE category IS NOT NULL AND category NOT IN {_SET}) = 0 AS success FROM raw_orders"
+)
+DQ_IN_SET_NORMALIZED_SQL = (
+    f"SELECT 'category' AS column_name, CAST(count(*) AS BIGINT) AS element_count, "
+    f"CAST(count(*) FILTER (WHERE category IS NOT NULL AND upper(trim(category, ' ')) NOT IN {_SET}) AS BIGINT) AS unexpected_count, "
+    f"count(*) FILTER (WHERE category IS NOT NULL AND upper(trim(category, ' ')) NOT IN {_SET}) = 0 AS success FROM raw_orders"
+)
+_MISSING_KEYS = "(order_id IS NULL OR customer_id IS NULL OR product_id IS NULL OR order_date IS NULL)"
+DQ_REQUIRED_KEYS_SQL = (
+    f"SELECT CAST(NULL AS VARCHAR) AS column_name, CAST(count(*) AS BIGINT) AS element_count, "
+    f"CAST(count(*) FILTER (WHERE {_MISSING_KEYS}) AS BIGINT) AS unexpected_count, count(*) FILTER (WHERE {_MISSING_KEYS}) = 0 AS success FROM raw_orders"
+)
+DQ_POSITIVE_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) AS BIGINT) AS element_count, CAST(count(*) FILTER (WHERE {c} <= 0) AS BIGINT) AS unexpected_count, "
+    f"count(*) FILTER (WHERE {c} <= 0) = 0 AS success FROM raw_orders"
+    for c in ("quantity", "unit_price")
+)
+VALIDATE_RAW_BASIC_SQL = (
+    "SELECT 'non_empty' AS \"check\", CAST(count(*) AS BIGINT) AS count, count(*) > 0 AS passed FROM raw_orders UNION ALL "
+    f"SELECT 'required_keys', CAST(count(*) FILTER (WHERE {_MISSING_KEYS}) AS BIGINT), count(*) FILTER (WHERE {_MISSING_KEYS}) = 0 FROM raw_orders UNION ALL "
+    "SELECT 'quantity_positive', CAST(count(*) FILTER (WHERE quantity <= 0) AS BIGINT), count(*) FILTER (WHERE quantity <= 0) = 0 FROM raw_orders UNION ALL "
+    "SELECT 'unit_price_positive', CAST(count(*) FILTER (WHERE unit_price <= 0) AS BIGINT), count(*) FILTER (WHERE unit_price <= 0) = 0 FROM raw_orders"
+)
+QUARANTINE_VIOLATIONS_SQL = (
+    "SELECT * FROM (SELECT *, list_filter([CASE WHEN quantity <= 0 THEN 'quantity_positive' END, "
+    f"CASE WHEN {_MISSING_KEYS} THEN 'required_keys' END, CASE WHEN unit_price <= 0 THEN 'unit_price_positive' END], lambda x: x IS NOT NULL) AS reasons "
+    "FROM raw_orders) AS r WHERE len(reasons) > 0"
+)

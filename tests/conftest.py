@@ -4,6 +4,7 @@ order."""
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
@@ -59,6 +60,14 @@ def _norm(v):
     return ("v", v)
 
 
+def _plain_time(v):
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return type(v)(_plain_time(x) for x in v)
+    return v
+
+
 def _close(a, b, rel=1e-9):
     if isinstance(a, float) and isinstance(b, float):
         if math.isnan(a) or math.isnan(b):
@@ -81,8 +90,8 @@ def _key(row):
 def assert_same_rows(spark_df, con, sql: str, ordered: bool = False):
     """The Spark result holds the same rows as the DuckDB query (columns by
     position, floats within 1e-9 relative, NaN equal to NaN)."""
-    got = [tuple(r) for r in spark_df.collect()]
-    want = [tuple(r) for r in con.sql(sql).fetchall()]
+    got = [tuple(_plain_time(v) for v in r) for r in spark_df.collect()]
+    want = [tuple(_plain_time(v) for v in r) for r in con.sql(sql).fetchall()]
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     if not ordered:
         got.sort(key=_key)
