@@ -271,3 +271,42 @@ DESCRIBE_NUMERIC_SQL = " UNION ALL ".join(
 VALUE_COUNTS_CATEGORY_SQL = "SELECT category, CAST(count(*) AS BIGINT) AS count FROM landing_orders GROUP BY category ORDER BY count DESC"
 
 DATE_RANGE_SQL = "SELECT min(order_date) AS earliest, max(order_date) AS latest FROM landing_orders"
+
+SCHEMA_PROFILE_SQL = (
+    "SELECT table_name, column_name, CAST(ordinal_position AS INTEGER) AS position, "
+    "CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' "
+    "WHEN 'BIGINT' THEN 'bigint' ELSE CASE WHEN data_type LIKE 'TIMESTAMP%' THEN 'timestamp' ELSE lower(data_type) END END AS data_type, "
+    "is_nullable = 'YES' AS nullable FROM information_schema.columns WHERE table_name IN ('landing_orders', 'raw_orders')"
+)
+
+_RAW_PROFILE_COLUMNS = (
+    ("order_id", "string"),
+    ("customer_id", "string"),
+    ("product_id", "string"),
+    ("order_date", "string"),
+    ("quantity", "int"),
+    ("unit_price", "double"),
+    ("category", "string"),
+    ("_ingested_at", "timestamp"),
+    ("_source_file", "string"),
+)
+
+
+def _profile_column_sql(pos: int, name: str, data_type: str) -> str:
+    numeric = data_type in ("int", "double")
+    x = f"CAST({name} AS DOUBLE)"
+    nums = (
+        f"avg({x}), stddev_samp({x}), min({x}), max({x})" if numeric else "CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE)"
+    )
+    texts = f"min({name}), max({name})" if data_type == "string" else "CAST(NULL AS VARCHAR), CAST(NULL AS VARCHAR)"
+    return (
+        f"SELECT {pos} AS position, '{name}' AS column_name, '{data_type}' AS data_type, CAST(count(*) AS BIGINT) AS row_count, "
+        f"CAST(count(*) FILTER (WHERE {name} IS NULL) AS BIGINT) AS null_count, "
+        f"CAST(count(DISTINCT {name}) + coalesce(max(CASE WHEN {name} IS NULL THEN 1 ELSE 0 END), 0) AS BIGINT) AS distinct_count, "
+        f"{nums}, {texts} FROM raw_orders"
+    )
+
+
+PROFILE_RAW_ORDERS_SQL = " UNION ALL ".join(
+    _profile_column_sql(i, n, t) for i, (n, t) in enumerate(_RAW_PROFILE_COLUMNS, start=1)
+)

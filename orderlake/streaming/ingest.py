@@ -7,29 +7,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlake.schemas import LANDING_TEXT_SCHEMA
+from orderlake.sources.landing import csv_options, keep_empty_text
 
 RAW_PARTITION = "order_date"
 
 
-def landing_stream(spark: SparkSession, landing_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def landing_stream(
+    spark: SparkSession,
+    landing_path: str,
+    max_files_per_trigger: int | None = None,
+    keep_empty: bool = False,
+) -> DataFrame:
     """New landing CSV files under ``landing_path`` as a stream of text rows.
 
     Files are read by header with the fixed seven-column text schema, quoted
     multi-line fields intact, plus ``_source_file`` from the scan metadata.
+    Empty fields read as NULL unless ``keep_empty`` keeps quoted empty text.
     """
-    reader = (
-        spark.readStream.schema(LANDING_TEXT_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("multiLine", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("recursiveFileLookup", True)
-        .option("pathGlobFilter", "*.csv")
-    )
+    reader = csv_options(spark.readStream.schema(LANDING_TEXT_SCHEMA), True, keep_empty).option("enforceSchema", False)
     if max_files_per_trigger is not None:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.csv(landing_path).withColumn("_source_file", F.col("_metadata.file_path"))
+    rows = reader.csv(landing_path).withColumn("_source_file", F.col("_metadata.file_path"))
+    return keep_empty_text(rows, LANDING_TEXT_SCHEMA.fieldNames()) if keep_empty else rows
 
 
 def start_ingest(

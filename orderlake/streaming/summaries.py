@@ -124,11 +124,12 @@ def start_summary(
     """Start keeping ``spec``'s summary current under ``state_path``.
 
     ``state_path`` holds the stream checkpoint, the partials and the
-    published summary (``summary/``).
+    published summary (``summary/``).  Quoted empty fields stay empty text,
+    so the summary equals the batch summary of the same rows.
     """
     partials_path = f"{state_path}/partials"
     summary_path = f"{state_path}/summary"
-    rows = landing_stream(spark, landing_path, max_files_per_trigger)
+    rows = landing_stream(spark, landing_path, max_files_per_trigger, keep_empty=True)
     writer = (
         rows.writeStream.option("checkpointLocation", f"{state_path}/checkpoint")
         .foreachBatch(lambda df, bid: apply_batch(spec, df, bid, partials_path, summary_path))

@@ -41,3 +41,28 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, sf001, job, sql):
     assert_same_rows(job(spark, sf001), duck, sql)
+
+
+def test_schema_profile(spark, duck, sf001):
+    assert_same_rows(profile.schema_profile_job(spark, sf001), duck, profile.SCHEMA_PROFILE_SQL)
+
+
+def test_profile_raw_orders(spark, duck, sf001):
+    assert_same_rows(profile.profile_raw_orders_job(spark, sf001), duck, profile.PROFILE_RAW_ORDERS_SQL)
+
+
+def test_approx_distinct_within_five_percent(spark, duck, sf001):
+    exact = dict(duck.sql(profile.APPROX_DISTINCT_EXACT_SQL).fetchall())
+    for row in profile.approx_distinct_profile_job(spark, sf001).collect():
+        assert abs(row["estimate"] - exact[row["column_name"]]) <= 0.05 * exact[row["column_name"]]
+
+
+def test_category_summary_approx_orders_within_five_percent(spark, duck, sf001):
+    from orderlake.operators import summaries
+
+    exact = {(r[0], r[1]): r for r in duck.sql(summaries.CATEGORY_MONTH_SUMMARY_SQL).fetchall()}
+    rows = summaries.category_summary_approx_orders_job(spark, sf001).collect()
+    assert len(rows) == len(exact)
+    for r in rows:
+        e = exact[(r["category"], r["order_month"])]
+        assert abs(r["order_count_estimate"] - e[3]) <= 0.05 * e[3]
