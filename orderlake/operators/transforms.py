@@ -28,8 +28,15 @@ from orderlake.sources.tables import read_table
 
 
 def drop_null_keys(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFrame:
-    """Drop rows where any key column is NULL; empty text and NULL dates stay."""
-    return df.na.drop(how="any", subset=list(keys))
+    """Drop rows where any key column is NULL; empty text and NULL dates stay.
+
+    Written as plain ``IS NOT NULL`` predicates so they reach the Parquet
+    scan as pushed filters.
+    """
+    keep = F.lit(True)
+    for k in keys:
+        keep = keep & F.col(k).isNotNull()
+    return df.where(keep)
 
 
 def conform_columns(df: DataFrame) -> DataFrame:
