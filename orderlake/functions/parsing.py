@@ -3,7 +3,9 @@
 Landing data is text sent by many systems, so every conversion is lenient:
 a value that does not read gives NULL instead of failing the query, with ANSI
 mode on or off.  Each function returns a Spark Column built only from
-built-in expressions.
+built-in expressions, and each value is checked by at most one regular
+expression: parsing runs on every row of the largest table, so it is kept
+to a shape test followed by cheap string slicing and a ``try_`` cast.
 """
 
 from __future__ import annotations
@@ -11,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing ASCII white space (space, tab, newline, CR, FF, VT).
-_OUTER_SPACE = r"^\s+|\s+$"
+# ASCII white space trimmed from both ends: space, tab, newline, CR, FF, VT.
+_OUTER_SPACE_CHARS = " \t\n\r\f\u000b"
 
-# Optional sign, digits, optional fraction: the integer part is group 1.
-_DECIMAL_TEXT = r"^([+-]?[0-9]+)(\.[0-9]*)?$"
+# Optional sign, digits, optional fraction.
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
 
 # A plain decimal or scientific number.
 _FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -25,7 +27,7 @@ _FLOAT_WORDS = ("nan", "+nan", "-nan", "inf", "+inf", "-inf", "infinity", "+infi
 
 # A date as yyyy-M-d (month and day of one or two digits), optionally
 # followed by a space or 'T' and a time of day.
-_DATE_TEXT = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
 
 
 def _col(c: Column | str) -> Column:
@@ -34,7 +36,7 @@ def _col(c: Column | str) -> Column:
 
 def strip_outer_space(c: Column | str) -> Column:
     """Remove ASCII white space at both ends, newlines included."""
-    return F.regexp_replace(_col(c), _OUTER_SPACE, "")
+    return F.trim(_col(c), F.lit(_OUTER_SPACE_CHARS))
 
 
 def parse_quantity(c: Column | str) -> Column:
@@ -44,8 +46,8 @@ def parse_quantity(c: Column | str) -> Column:
     white space ignored: ``' 3 '`` gives 3, ``'2.7'`` gives 2, ``'0.5'`` gives
     0.  Exponents, other text and values outside the 32-bit range give NULL.
     """
-    integer_part = F.regexp_extract(strip_outer_space(c), _DECIMAL_TEXT, 1)
-    return F.when(integer_part != "", integer_part.try_cast("int"))
+    text = strip_outer_space(c)
+    return F.when(text.rlike(_DECIMAL_TEXT), F.substring_index(text, ".", 1).try_cast("int"))
 
 
 def parse_double(c: Column | str) -> Column:
@@ -96,11 +98,8 @@ def order_date_value(c: Column | str) -> Column:
     NULL, as do yyyyMMdd and dd/MM/yyyy forms.
     """
     text = strip_outer_space(c)
-    year = F.regexp_extract(text, _DATE_TEXT, 1)
-    month = F.regexp_extract(text, _DATE_TEXT, 2)
-    day = F.regexp_extract(text, _DATE_TEXT, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(year != "", F.call_function("try_to_date", iso, F.lit("yyyy-MM-dd")))
+    day_part = F.substring_index(F.substring_index(text, "T", 1), " ", 1)
+    return F.when(text.rlike(_DATE_TEXT), F.call_function("try_to_date", day_part, F.lit("yyyy-M-d")))
 
 
 def _as_date(c: Column | str, data_type: str) -> Column:

@@ -89,13 +89,21 @@ def distinct_values(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Sketched distinct count of non-null values per column, in bounded memory."""
+    """Sketched distinct count of non-null values per column, in bounded memory.
+
+    Every row is unpivoted into (column, value-as-text) pairs and one
+    HyperLogLog++ sketch is kept per column group: each task sends one small
+    sketch per column to a single final merge, however large the table.  At
+    rsd 0.01 a sketch has 16,384 registers (about 12 KB), a relative standard
+    error near 0.8%.
+    """
     columns = list(columns or df.columns)
-    agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"e{i}") for i, c in enumerate(columns)])
-    return _rows_per_column(
-        agg,
-        [F.struct(F.lit(c).alias("column_name"), F.col(f"e{i}").cast("long").alias("estimate")) for i, c in enumerate(columns)],
-    )
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns])
+        ).alias("p")
+    ).select("p.*")
+    return pairs.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("long").alias("estimate"))
 
 
 def _numeric_stats(c: str) -> list[Column]:

@@ -17,8 +17,11 @@ from orderlake.operators.transforms import ENRICH_ORDERS_SQL, clean_orders, conf
 from orderlake.schemas import KEY_COLUMNS
 from orderlake.sources.tables import read_table
 
-# Relative standard deviation asked of the HyperLogLog++ sketches.
-APPROX_RSD = 0.01
+# Relative standard deviation asked of the per-group HyperLogLog++ sketches:
+# 4,096 registers (about 3 KB per group), a standard error near 1.6%, so the
+# 5% error bound is about three standard errors; groups below roughly 10,000
+# orders are counted by linear counting and are near exact.
+APPROX_RSD = 0.02
 
 
 def customer_month_summary(orders: DataFrame) -> DataFrame:
