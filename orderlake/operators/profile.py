@@ -75,17 +75,42 @@ def distinct_count(c: Column | str) -> Column:
     return F.count_distinct(col) + F.coalesce(F.max(col.isNull().cast("int")), F.lit(0)).cast("long")
 
 
+def distinct_key(c: Column, data_type: str) -> Column:
+    """A text key equal for two values exactly when they are the same value:
+    -0.0 and 0.0 are one number, and timestamps compare as instants."""
+    if data_type in ("float", "double"):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c.cast("double")).cast("string")
+    if data_type.startswith("timestamp"):
+        return F.unix_micros(c.cast("timestamp")).cast("string")
+    return c.cast("string")
+
+
+def stacked_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """(column_name, distinct_count) for every column in one pass.
+
+    Rows are unpivoted into narrow (column, value) pairs and de-duplicated:
+    the distinct step is combined map-side, so a value repeated across a
+    third of the table sends one pair per task, and the shuffle is keyed by
+    (column, value), spreading even a hot value's column.  NULL is one value.
+    """
+    columns = list(columns or df.columns)
+    types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+    pairs = df.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("column_name"), distinct_key(F.col(f"`{c}`"), types[c]).alias("value"))
+                    for c in columns
+                ]
+            )
+        ).alias("p")
+    ).select("p.*")
+    return pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("distinct_count"))
+
+
 def distinct_values(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct count per column, compared exactly, NULL counting as one."""
-    columns = list(columns or df.columns)
-    agg = df.agg(*[distinct_count(c).alias(f"d{i}") for i, c in enumerate(columns)])
-    return _rows_per_column(
-        agg,
-        [
-            F.struct(F.lit(c).alias("column_name"), F.col(f"d{i}").cast("long").alias("distinct_count"))
-            for i, c in enumerate(columns)
-        ],
-    )
+    return stacked_distinct_counts(df, columns)
 
 
 def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
@@ -165,7 +190,13 @@ def preview_rows(df: DataFrame, n: int = 10) -> DataFrame:
 
 def profile_table(df: DataFrame) -> DataFrame:
     """One row per column: type, row, null and distinct counts, and numeric
-    or text ranges, all from a single aggregate over the table."""
+    or text ranges.
+
+    Two passes: one aggregate computes every count and range of every column
+    (no distinct aggregation, so no row expansion), and the stacked distinct
+    counts come from :func:`stacked_distinct_counts`.  Both results have one
+    row per column and are joined on the column name.
+    """
     fields = df.schema.fields
     aggs = [F.count(F.lit(1)).alias("rows")]
     structs = []
@@ -173,7 +204,6 @@ def profile_table(df: DataFrame) -> DataFrame:
         c = F.col(f"`{f.name}`")
         t = f.dataType.simpleString()
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        aggs.append(distinct_count(c).alias(f"d{i}"))
         if t in NUMERIC_TYPES:
             x = c.cast("double")
             aggs += [
@@ -197,7 +227,6 @@ def profile_table(df: DataFrame) -> DataFrame:
                 F.lit(t).alias("data_type"),
                 F.col("rows").cast("long").alias("row_count"),
                 F.col(f"n{i}").cast("long").alias("null_count"),
-                F.col(f"d{i}").cast("long").alias("distinct_count"),
                 mean.alias("mean"),
                 sd.alias("stddev"),
                 lo.alias("min_number"),
@@ -206,7 +235,22 @@ def profile_table(df: DataFrame) -> DataFrame:
                 thi.alias("max_text"),
             )
         )
-    return _rows_per_column(df.agg(*aggs), structs)
+    stats = _rows_per_column(df.agg(*aggs), structs)
+    distinct = stacked_distinct_counts(df)
+    return stats.join(distinct, "column_name").select(
+        "position",
+        "column_name",
+        "data_type",
+        "row_count",
+        "null_count",
+        "distinct_count",
+        "mean",
+        "stddev",
+        "min_number",
+        "max_number",
+        "min_text",
+        "max_text",
+    )
 
 
 def schema_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
