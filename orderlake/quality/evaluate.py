@@ -89,7 +89,7 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
 
     def present(rule: Rule) -> bool:
-        return rule.column in types
+        return rule.complete and rule.column in types
 
     row_rules = [r for r in rules if r.kind in ROW_KINDS and present(r)]
     unique_columns = list(dict.fromkeys(r.column for r in rules if r.kind == UNIQUE and present(r)))

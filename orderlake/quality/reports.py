@@ -262,7 +262,9 @@ scored AS (
   SELECT x.run_id, r.suite_name, r.rule_id, r.expectation_type, r.column_name, CAST(x.n AS BIGINT) AS element_count,
     CAST(CASE
       WHEN r.expectation_type IN ('expect_table_row_count_to_be_between', 'expect_column_to_exist') THEN NULL
-      WHEN r.column_name NOT IN ({present}) THEN NULL
+      WHEN r.column_name IS NULL OR r.column_name NOT IN ({present}) THEN NULL
+      WHEN r.expectation_type = 'expect_column_values_to_match_regex' AND r.regex IS NULL THEN NULL
+      WHEN r.expectation_type = 'expect_column_values_to_be_in_set' AND r.value_set IS NULL THEN NULL
       WHEN r.expectation_type = 'expect_column_values_to_be_unique' THEN coalesce(u.unexpected, 0)
       ELSE coalesce(rr.unexpected, 0) END AS BIGINT) AS unexpected_count
   FROM rules r CROSS JOIN runs x
@@ -272,7 +274,7 @@ scored AS (
 SELECT s.*, CASE
     WHEN s.expectation_type = 'expect_table_row_count_to_be_between' THEN
       s.element_count >= coalesce(r.min_value, '-inf'::DOUBLE) AND s.element_count <= coalesce(r.max_value, 'inf'::DOUBLE)
-    WHEN s.expectation_type = 'expect_column_to_exist' THEN s.column_name IN ({present})
+    WHEN s.expectation_type = 'expect_column_to_exist' THEN coalesce(s.column_name IN ({present}), false)
     ELSE coalesce(s.unexpected_count = 0, false) END AS success
 FROM scored s JOIN rules r USING (rule_id)
 """

@@ -52,12 +52,21 @@ class Rule:
     def __post_init__(self) -> None:
         if self.kind not in RULE_KINDS:
             raise UnknownRuleKind(f"rule {self.rule_id}: unknown rule kind {self.kind!r}")
-        if self.kind != ROW_COUNT and not self.column:
-            raise ValueError(f"rule {self.rule_id}: {self.kind} needs a column")
-        if self.kind == MATCH_REGEX and self.regex is None:
-            raise ValueError(f"rule {self.rule_id}: regex rule without a pattern")
-        if self.kind == IN_SET and self.value_set is None:
-            raise ValueError(f"rule {self.rule_id}: in-set rule without values")
+
+    @property
+    def complete(self) -> bool:
+        """Whether the declaration has what its kind needs (a column, a
+        pattern, a value set).  An incomplete rule fails on evaluation, like
+        a rule on a missing column, without stopping the other rules."""
+        if self.kind == ROW_COUNT:
+            return True
+        if not self.column:
+            return False
+        if self.kind == MATCH_REGEX:
+            return self.regex is not None
+        if self.kind == IN_SET:
+            return self.value_set is not None
+        return True
 
     def violation(self, data_type: str) -> Column:
         """Predicate true on a row that breaks this rule; NULL values never do
