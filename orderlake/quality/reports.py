@@ -17,6 +17,7 @@ from orderlake.quality.rules import BETWEEN, IN_SET, MATCH_REGEX, NOT_NULL, Rule
 from orderlake.quality.store import read_results, run_report, store_results
 from orderlake.quality.suite import failed_rules, load_rules_table, retail_raw_suite, statistics
 from orderlake.operators.transforms import price_sql
+from orderlake.plans.validate import suite_run
 from orderlake.schemas import BUSINESS_COLUMNS, RETAIL_CATEGORIES
 from orderlake.session import new_run_root
 from orderlake.sources.tables import read_table
@@ -156,9 +157,13 @@ def dq_failed_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_raw_suite_results_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The retail suite's per-rule results on the raw orders."""
-    res = _raw_suite_results(spark, tables_dir, ["retail_raw_suite"])
-    return res.select("rule_id", "expectation_type", *_RULE_COLUMNS)
+    """The retail suite, loaded from the rules table, run on the raw orders
+    and stored under a run name; the stored per-rule results read back.  The
+    run fails (see :func:`orderlake.plans.validate.validate_suite`) unless
+    every rule succeeds."""
+    rules = load_rules_table(read_table(spark, tables_dir, "quality_rules"), ["retail_raw_suite"])
+    stored = suite_run(spark, _raw(spark, tables_dir), rules, new_run_root(spark, "dq-results"), "validate_raw_suite")
+    return stored.select("rule_id", "expectation_type", *_RULE_COLUMNS)
 
 
 def store_landing_runs(spark: SparkSession, tables_dir: str, store_path: str) -> None:
