@@ -56,13 +56,23 @@ def category_summary_approx_orders(orders: DataFrame, rsd: float = APPROX_RSD) -
     )
 
 
+def _balanced(o, cu, ca, tolerance: float):
+    def close(a, b):
+        scale = F.greatest(F.abs(a), F.abs(b), F.lit(1e-300))
+        return (a == b) | (F.abs(a - b) <= F.lit(tolerance) * scale)
+
+    all_nan = F.isnan(o) & F.isnan(cu) & F.isnan(ca)
+    finite = ~(F.isnan(o) | F.isnan(cu) | F.isnan(ca))
+    return F.coalesce(all_nan | (finite & close(o, cu) & close(o, ca)), F.lit(False))
+
+
 def summary_reconciliation(
     orders: DataFrame,
     customer_summary: DataFrame,
     category_summary: DataFrame,
     tolerance: float = 1e-9,
 ) -> DataFrame:
-    """Per month, compare total revenue of orders and of both summaries.
+    """Per month, compare total revenue of orders and of two stored summaries.
 
     Each side is reduced to one row per month before the joins, so the joins
     are between month-sized tables.  A NULL month matches itself.  balanced
@@ -80,15 +90,35 @@ def summary_reconciliation(
         cat, F.col("order_month").eqNullSafe(F.col("_cat_month")), "left"
     )
     o, cu, ca = F.col("orders_revenue"), F.col("customer_revenue"), F.col("category_revenue")
+    return joined.select("order_month", o, cu, ca, _balanced(o, cu, ca, tolerance).alias("balanced"))
 
-    def close(a, b):
-        scale = F.greatest(F.abs(a), F.abs(b), F.lit(1e-300))
-        return (a == b) | (F.abs(a - b) <= F.lit(tolerance) * scale)
 
-    all_nan = F.isnan(o) & F.isnan(cu) & F.isnan(ca)
-    finite = ~(F.isnan(o) | F.isnan(cu) | F.isnan(ca))
-    balanced = F.coalesce(all_nan | (finite & close(o, cu) & close(o, ca)), F.lit(False))
-    return joined.select("order_month", o, cu, ca, balanced.alias("balanced"))
+def reconcile_orders(orders: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Monthly reconciliation of orders against the two summaries derived
+    from them, in one pass.
+
+    One ``GROUPING SETS`` aggregate totals revenue per month, per (customer,
+    month) and per (category, month) from a single scan; a second aggregate
+    folds each level into one total per month.  The customer and category
+    totals are therefore sums of summary rows, as they would be when read
+    from the published summaries.
+    """
+    levels = orders.groupingSets(
+        [["order_month"], ["customer_id", "order_month"], ["category", "order_month"]],
+        "order_month",
+        "customer_id",
+        "category",
+    ).agg(F.sum("revenue").alias("revenue"), F.grouping_id().alias("level"))
+    month_only = 0b011
+    with_customer = 0b001
+    with_category = 0b010
+    per_month = levels.groupBy("order_month").agg(
+        F.sum(F.when(F.col("level") == month_only, F.col("revenue"))).alias("orders_revenue"),
+        F.sum(F.when(F.col("level") == with_customer, F.col("revenue"))).alias("customer_revenue"),
+        F.sum(F.when(F.col("level") == with_category, F.col("revenue"))).alias("category_revenue"),
+    )
+    o, cu, ca = F.col("orders_revenue"), F.col("customer_revenue"), F.col("category_revenue")
+    return per_month.select("order_month", o, cu, ca, _balanced(o, cu, ca, tolerance).alias("balanced"))
 
 
 def stage_counts(landing: DataFrame) -> DataFrame:
@@ -139,8 +169,7 @@ def category_summary_approx_orders_job(spark: SparkSession, tables_dir: str) ->
 
 def summary_reconciliation_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly revenue reconciliation of orders against both summaries."""
-    orders = _enriched_landing(spark, tables_dir)
-    return summary_reconciliation(orders, customer_month_summary(orders), category_month_summary(orders))
+    return reconcile_orders(_enriched_landing(spark, tables_dir))
 
 
 def elt_stage_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:

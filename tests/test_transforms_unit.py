@@ -154,3 +154,18 @@ def test_stage_counts_match_operators(spark, sf001):
     assert row.rows_clean == orders.count()
     assert row.customer_rows == customer_month_summary(orders).count()
     assert row.category_rows == category_month_summary(orders).count()
+
+
+def test_one_pass_reconciliation_equals_summary_reconciliation(spark, sf001):
+    from orderlake.operators.summaries import reconcile_orders, summary_reconciliation
+    from orderlake.sources.tables import read_table
+
+    orders = enrich_orders(clean_orders(read_table(spark, sf001, "landing_orders")))
+    a = {r.order_month: r for r in reconcile_orders(orders).collect()}
+    b = {r.order_month: r for r in summary_reconciliation(orders, customer_month_summary(orders), category_month_summary(orders)).collect()}
+    assert a.keys() == b.keys()
+    for m in a:
+        assert a[m].balanced == b[m].balanced
+        for f in ("orders_revenue", "customer_revenue", "category_revenue"):
+            x, y = a[m][f], b[m][f]
+            assert (math.isnan(x) and math.isnan(y)) or x == pytest.approx(y, rel=1e-9)
