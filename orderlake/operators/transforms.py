@@ -143,18 +143,23 @@ def cleaned_orders_sql(table: str, typed: bool) -> str:
     )
 
 
-def enriched_orders_sql(table: str, typed: bool) -> str:
-    """SQL of the cleaned and enriched rows of ``table``."""
-    d = f"regexp_replace(order_date, {_OUTER_SPACE_SQL}, '', 'g')"
+def order_date_sql(expr: str) -> str:
+    """SQL reading an order date from text as order_date_value does."""
+    d = f"regexp_replace({expr}, {_OUTER_SPACE_SQL}, '', 'g')"
     iso = (
         f"regexp_extract({d}, {_DATE_SQL}, 1) || '-' || lpad(regexp_extract({d}, {_DATE_SQL}, 2), 2, '0') "
         f"|| '-' || lpad(regexp_extract({d}, {_DATE_SQL}, 3), 2, '0')"
     )
+    return f"CASE WHEN regexp_matches({d}, {_DATE_SQL}) THEN CAST(try_strptime({iso}, '%Y-%m-%d') AS DATE) END"
+
+
+def enriched_orders_sql(table: str, typed: bool) -> str:
+    """SQL of the cleaned and enriched rows of ``table``."""
     return (
         "SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, category, revenue, "
         "strftime(d, '%Y-%m') AS order_month, CAST(year(d) AS INTEGER) AS order_year FROM ("
         "SELECT *, CAST(quantity AS DOUBLE) * unit_price AS revenue, "
-        f"CASE WHEN regexp_matches({d}, {_DATE_SQL}) THEN try_strptime({iso}, '%Y-%m-%d') END AS d "
+        f"{order_date_sql('order_date')} AS d "
         f"FROM ({cleaned_orders_sql(table, typed)}) AS cleaned) AS dated"
     )
 
