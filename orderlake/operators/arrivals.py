@@ -103,7 +103,7 @@ def category_spelling_variants(landing: DataFrame) -> DataFrame:
 
 def resent_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files that re-send an earlier file whole."""
-    return resent_landing_files(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))
+    return resent_landing_files(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files", spread=False))
 
 
 def late_order_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ def duplicate_order_groups_job(spark: SparkSession, tables_dir: str) -> DataFram
 
 def latest_order_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest-landed version of every landing order."""
-    return latest_order_versions(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))
+    return latest_order_versions(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files", spread=False))
 
 
 def upsert_latest_orders_job(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
@@ -140,7 +140,7 @@ def upsert_latest_orders_job(spark: SparkSession, tables_dir: str, state_path: s
     raw = read_table(spark, tables_dir, "raw_orders")
     seed = upsert_latest(state_from_raw(raw))
     seed.write.mode("overwrite").parquet(state_path)
-    arrivals = arrivals_from_landing(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))
+    arrivals = arrivals_from_landing(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files", spread=False))
     return merge_into_state(spark, state_path, arrivals)
 
 

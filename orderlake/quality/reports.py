@@ -136,13 +136,13 @@ def dq_positive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dq_suite_from_rules_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every declared suite evaluated on the landing rows, one row per rule."""
-    rules = load_rules_table(read_table(spark, tables_dir, "quality_rules"))
+    rules = load_rules_table(read_table(spark, tables_dir, "quality_rules", spread=False))
     res = evaluate_rules(read_table(spark, tables_dir, "landing_orders"), rules)
     return res.select("suite_name", "rule_id", "expectation_type", *_RULE_COLUMNS)
 
 
 def _raw_suite_results(spark: SparkSession, tables_dir: str, suites=None) -> DataFrame:
-    rules = load_rules_table(read_table(spark, tables_dir, "quality_rules"), suites)
+    rules = load_rules_table(read_table(spark, tables_dir, "quality_rules", spread=False), suites)
     return evaluate_rules(_raw(spark, tables_dir), rules)
 
 
@@ -161,14 +161,14 @@ def validate_raw_suite_results_job(spark: SparkSession, tables_dir: str) -> Data
     and stored under a run name; the stored per-rule results read back.  The
     run fails (see :func:`orderlake.plans.validate.validate_suite`) unless
     every rule succeeds."""
-    rules = load_rules_table(read_table(spark, tables_dir, "quality_rules"), ["retail_raw_suite"])
+    rules = load_rules_table(read_table(spark, tables_dir, "quality_rules", spread=False), ["retail_raw_suite"])
     stored = suite_run(spark, _raw(spark, tables_dir), rules, new_run_root(spark, "dq-results"), "validate_raw_suite")
     return stored.select("rule_id", "expectation_type", *_RULE_COLUMNS)
 
 
 def store_landing_runs(spark: SparkSession, tables_dir: str, store_path: str) -> None:
     """Validate each landing file as its own run and store the results."""
-    rules = load_rules_table(read_table(spark, tables_dir, "quality_rules"), ["retail_raw_suite"])
+    rules = load_rules_table(read_table(spark, tables_dir, "quality_rules", spread=False), ["retail_raw_suite"])
     landing = read_table(spark, tables_dir, "landing_orders")
     res = evaluate_rules(landing, rules, by=["landing_file"]).withColumnRenamed("landing_file", "run_id")
     store_results(res, store_path)

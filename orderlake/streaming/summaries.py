@@ -4,7 +4,8 @@ Each micro-batch of new landing rows is cleaned and enriched, then reduced to
 partial aggregates at (group, month, order_id) grain and written to
 ``partials/order_month=<m>/batch_id=<n>`` with dynamic partition overwrite.
 Replaying a batch after a failure rewrites the same folders, so nothing is
-counted twice.  The summary rows of the months the batch touched are then
+counted twice.  The batch's partials are cached only while the batch runs
+(they are recomputed from the batch's files if an executor is lost).  The summary rows of the months the batch touched are then
 recomputed from all partials of those months and replace only those months
 of the published summary.  Distinct order counts stay exact across batches
 because partials keep the order id; no row is ever dropped for being late.
@@ -92,16 +93,19 @@ def apply_batch(spec: SummarySpec, batch: DataFrame, batch_id: int, partials_pat
         .agg(*spec.partial)
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
     )
-    partial = partial.checkpoint(eager=True)
-    months = [r["order_month"] for r in partial.select("order_month").distinct().collect()]
-    if not months:
-        return
-    (
-        partial.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_month", "batch_id")
-        .parquet(partials_path)
-    )
+    partial = partial.persist()
+    try:
+        months = [r["order_month"] for r in partial.select("order_month").distinct().collect()]
+        if not months:
+            return
+        (
+            partial.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("order_month", "batch_id")
+            .parquet(partials_path)
+        )
+    finally:
+        partial.unpersist()
     touched = spark.read.parquet(partials_path).where(_month_filter(months))
     summary = touched.groupBy(spec.group, "order_month").agg(*spec.final)
     (
