@@ -10,27 +10,7 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the session has cores.
-
-    Parquet splits at row-group boundaries, so a single-file, single-group
-    table is read by one task and everything fused into that stage (parsing,
-    partial aggregation) runs on one core.  Such an input is small by
-    construction, so a round-robin exchange to the default parallelism is
-    cheap; an input already read by enough tasks is left alone.  Filters and
-    column pruning still reach the scan.
-    """
-    try:
-        splits = df.rdd.getNumPartitions()
-        cores = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str, spread: bool = True) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes its columns and pushes filters into the
-    scan.  With ``spread`` an input of too few splits is spread over the
-    cores; without it rows stay in stored order within each split."""
-    df = spark.read.parquet(table_path(tables_dir, name))
-    return spread_small_input(df) if spread else df
+    scan, and rows keep their stored order within each split."""
+    return spark.read.parquet(table_path(tables_dir, name))
