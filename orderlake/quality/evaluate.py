@@ -1,16 +1,17 @@
 """Fused evaluation of rule suites.
 
-Every row rule becomes one ``count_if`` in a single aggregate.  When a
-uniqueness rule is present the table is first grouped by its column, with the
-row-rule counts carried along as partial sums, so the uniqueness check and
-every other rule still share one scan; Spark combines the pre-grouping
-map-side, so an id holding a third of the table contributes one partial row
-per task.  Further uniqueness columns each add one grouped aggregate, whose
-result rows are unioned in (never joined).  The single result row is unpivoted
-into one row per rule.
+Every row rule of every suite becomes one ``count_if`` in a single aggregate:
+one scan, and one partial row per task shuffled to the final merge.  Each
+column with a uniqueness rule adds one narrow aggregate, ``groupBy(value)
+.count()`` over just that column, combined map-side so an id holding a third
+of the table sends one partial row per task; its shuffle carries one key and
+one count per distinct value and nothing else.  (Folding the row-rule counts
+into that grouping would save a scan but widen the shuffle by every rule, for
+every distinct id.)  The result rows of the aggregates are unioned, never
+joined, and unpivoted into one row per rule.
 
 Results may be computed per run key (``by``), for example one run per landing
-file: the same plan then groups by that key as well.
+file: every aggregate then groups by that key as well.
 """
 
 from __future__ import annotations
@@ -62,13 +63,11 @@ def _row_count_success(rule: Rule, n: Column) -> Column:
     return ok
 
 
-def _unique_aggregate(df: DataFrame, column: str, by: Sequence[str], extra: Sequence[Column] = ()) -> tuple[DataFrame, list[Column]]:
-    """Group by the checked column (and run key), then total per run key.
-
-    Returns the aggregate and the names of its uniqueness outputs.
-    """
+def _unique_aggregate(df: DataFrame, column: str, by: Sequence[str]) -> tuple[DataFrame, list[Column]]:
+    """Count rows per value of the checked column (and run key); return that
+    grouping and the totals to take per run key."""
     c = F.col(f"`{column}`")
-    pre = df.groupBy(*by, c.alias("_key")).agg(F.count(F.lit(1)).alias("_n"), *extra)
+    pre = df.groupBy(*by, c.alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
     dup = F.col("_key").isNotNull() & (F.col("_n") > 1)
     totals = [
         F.coalesce(F.sum("_n"), F.lit(0)).alias("_rows"),
@@ -95,12 +94,7 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
     unique_columns = list(dict.fromkeys(r.column for r in rules if r.kind == UNIQUE and present(r)))
 
     violation_counts = [F.count_if(r.violation(types[r.column])).alias(f"_v{i}") for i, r in enumerate(row_rules)]
-    if unique_columns:
-        pre, totals = _unique_aggregate(df, unique_columns[0], by, violation_counts)
-        carried = [F.coalesce(F.sum(f"_v{i}"), F.lit(0)).alias(f"_v{i}") for i in range(len(row_rules))]
-        agg = pre.groupBy(*by).agg(*totals, *carried)
-    else:
-        agg = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *violation_counts)
+    agg = df.groupBy(*by).agg(F.count(F.lit(1)).alias("_rows"), *violation_counts)
 
     rows = F.col("_rows")
     structs = []
@@ -112,9 +106,6 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
             structs.append(_result(r, rows, _null_long(), F.lit(present(r))))
         elif not present(r):
             structs.append(_result(r, rows, _null_long(), F.lit(False)))
-        elif r.kind == UNIQUE and r.column == unique_columns[0]:
-            dup_rows = F.col("_dup_rows")
-            structs.append(_result(r, rows, dup_rows, dup_rows == 0, F.col("_dup_values")))
         elif r.kind == UNIQUE:
             continue
         else:
@@ -123,13 +114,13 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
 
     result = agg.select(*by, F.inline(F.array(*structs))) if structs else None
 
-    for column in unique_columns[1:]:
+    for column in unique_columns:
         pre, totals = _unique_aggregate(df, column, by)
         extra_agg = pre.groupBy(*by).agg(*totals)
         extra_structs = [
             _result(r, F.col("_rows"), F.col("_dup_rows"), F.col("_dup_rows") == 0, F.col("_dup_values"))
             for r in rules
-            if r.kind == UNIQUE and r.column == column
+            if r.kind == UNIQUE and present(r) and r.column == column
         ]
         extra = extra_agg.select(*by, F.inline(F.array(*extra_structs)))
         result = extra if result is None else result.unionByName(extra)

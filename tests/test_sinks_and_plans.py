@@ -127,11 +127,16 @@ def test_register_partitioned_discovers_null_partitions(spark):
     assert rows["O2"].order_year == 2026
 
 
-def test_fused_rules_scan_once(spark, sf001):
+def test_row_rules_share_one_scan(spark, sf001):
+    from orderlake.quality.rules import UNIQUE
     from orderlake.sources.tables import read_table
 
-    p = plan(evaluate_rules(read_table(spark, sf001, "raw_orders"), retail_raw_suite()))
-    assert p.count("FileScan parquet") == 1 or p.count("Scan parquet") == 1
+    raw = read_table(spark, sf001, "raw_orders")
+    row_rules = [r for r in retail_raw_suite() if r.kind != UNIQUE]
+    assert plan(evaluate_rules(raw, row_rules)).count("FileScan parquet") == 1
+    with_unique = plan(evaluate_rules(raw, retail_raw_suite()))
+    assert with_unique.count("FileScan parquet") == 2
+    assert "ReadSchema: struct<order_id:string>" in with_unique
 
 
 def test_top_orders_is_take_ordered(spark, sf001):
