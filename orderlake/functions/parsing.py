@@ -16,18 +16,21 @@ from pyspark.sql import functions as F
 # ASCII white space trimmed from both ends: space, tab, newline, CR, FF, VT.
 _OUTER_SPACE_CHARS = " \t\n\r\f\u000b"
 
+# Shapes below end in \z (end of text), not $, which in Java also matches
+# before a final line terminator.
+
 # Optional sign, digits, optional fraction.
-_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?$"
+_DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]*)?\z"
 
 # A plain decimal or scientific number.
-_FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_FLOAT_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Special floating-point words Spark reads, compared in lower case.
 _FLOAT_WORDS = ("nan", "+nan", "-nan", "inf", "+inf", "-inf", "infinity", "+infinity", "-infinity")
 
 # A date as yyyy-M-d (month and day of one or two digits), optionally
 # followed by a space or 'T' and a time of day.
-_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?$"
+_DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?)?\z"
 
 
 def _col(c: Column | str) -> Column:
