@@ -10,6 +10,8 @@ partial row per task before the shuffle, and the winner is deterministic.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ _OTHER_COLUMNS = tuple(c for c in BUSINESS_COLUMNS if c != "order_id")
 
 STATE_COLUMNS = BUSINESS_COLUMNS + ("updated_at",)
 
+# Catalog database holding order state tables made by the jobs below.
+STATE_DATABASE = "orderlake_state"
+
 
 def duplicate_order_groups(landing: DataFrame) -> DataFrame:
     """Order ids in more than one landing row.
@@ -110,17 +115,34 @@ def upsert_latest(state: DataFrame, arrivals: DataFrame | None = None) -> DataFr
     )
 
 
-def merge_into_state(spark: SparkSession, state_path: str, arrivals: DataFrame) -> DataFrame:
-    """Merge arrivals into the order state stored at ``state_path``.
+def _snapshot_path(root: str) -> str:
+    return f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+
+
+def create_state_table(spark: SparkSession, table: str, rows: DataFrame, root: str) -> DataFrame:
+    """Write ``rows`` as the first snapshot of an order state under ``root``
+    and register ``table`` (``database.name``) over it."""
+    path = _snapshot_path(root)
+    rows.select(*STATE_COLUMNS).write.mode("errorifexists").parquet(path)
+    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": table})
+    spark.catalog.createTable(table, path=path, source="parquet")
+    return spark.table(table)
+
+
+def merge_into_state_table(spark: SparkSession, table: str, arrivals: DataFrame, root: str) -> DataFrame:
+    """Merge arrivals into the order state held by catalog table ``table``.
 
-    The merged state is checkpointed (written to the session's checkpoint
-    folder, cutting its lineage from the old files) before it replaces the
-    stored state.  Returns the stored state read back.
+    The merged state is written as a new snapshot folder under ``root`` and
+    the table is then pointed at it in one catalog operation.  The snapshot
+    being read is never overwritten, so a failure at any point leaves the
+    previous state whole and readable, and no lineage needs cutting.  Older
+    snapshots are left in place for the caller's retention policy.
     """
-    current = spark.read.parquet(state_path)
-    merged = upsert_latest(current, arrivals).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(state_path)
-    return spark.read.parquet(state_path)
+    path = _snapshot_path(root)
+    upsert_latest(spark.table(table), arrivals).write.mode("errorifexists").parquet(path)
+    spark.sql("ALTER TABLE IDENTIFIER(:t) SET LOCATION :p", args={"t": table, "p": path})
+    spark.catalog.refreshTable(table)
+    return spark.table(table)
 
 
 def duplicate_order_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -133,15 +155,15 @@ def latest_order_versions_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return latest_order_versions(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))
 
 
-def upsert_latest_orders_job(spark: SparkSession, tables_dir: str, state_path: str | None = None) -> DataFrame:
-    """Seed an order state from the raw orders, merge every landing file into it
-    and return the stored state."""
-    state_path = state_path or new_run_root(spark, "order-state")
-    raw = read_table(spark, tables_dir, "raw_orders")
-    seed = upsert_latest(state_from_raw(raw))
-    seed.write.mode("overwrite").parquet(state_path)
+def upsert_latest_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed an order state table from the raw orders, merge every landing
+    file into it and return the state."""
+    root = new_run_root(spark, "order-state")
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db) LOCATION :loc", args={"db": STATE_DATABASE, "loc": f"{root}/catalog"})
+    table = f"{STATE_DATABASE}.order_state_{uuid.uuid4().hex[:8]}"
+    create_state_table(spark, table, upsert_latest(state_from_raw(read_table(spark, tables_dir, "raw_orders"))), root)
     arrivals = arrivals_from_landing(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))
-    return merge_into_state(spark, state_path, arrivals)
+    return merge_into_state_table(spark, table, arrivals, root)
 
 
 # DuckDB SQL stating the version queries; ties are broken as the Spark plans

@@ -158,3 +158,28 @@ def test_key_filter_pushed_to_scan(spark, sf001):
 
     p = clean_orders_job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(order_id), IsNotNull(customer_id), IsNotNull(product_id)" in p
+
+
+def test_state_merge_is_idempotent_and_keeps_old_snapshot(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+    from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+
+    from orderlake.operators.versions import create_state_table, merge_into_state_table, state_from_raw, upsert_latest
+
+    root = new_root()
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS orderlake_test_state LOCATION '{root}/catalog'")
+    # made-up raw and arriving order rows
+    raw = inline_source(spark, [("O1", "C1", "P1", "2026-01-05", 1, 1.0, "food"), ("O1", "C1", "P1", "2026-01-05", 2, 1.0, "food"), ("O2", "C2", "P2", "2026-01-06", 1, 5.0, "toys")])
+    raw = raw.withColumns({"_ingested_at": F.lit(dt.datetime(2026, 1, 7)), "_source_file": raw.order_id})
+    state = create_state_table(spark, "orderlake_test_state.s", upsert_latest(state_from_raw(raw)), root)
+    first_location = [r for r in spark.sql("DESCRIBE TABLE EXTENDED orderlake_test_state.s").collect() if r.col_name == "Location"][0].data_type
+    assert state.count() == 2
+    schema = StructType([StructField(c, StringType()) for c in ("order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price", "category")] + [StructField("updated_at", TimestampType())])
+    arrivals = spark.createDataFrame([("O1", "C1", "P1", "2026-01-05", 7, 1.5, "food", dt.datetime(2026, 1, 1)), ("O3", "C3", "P3", "2026-01-08", 1, 2.0, "books", dt.datetime(2026, 1, 8))], schema.simpleString().replace("quantity:string", "quantity:int").replace("unit_price:string", "unit_price:double"))
+    once = sorted(tuple(r) for r in merge_into_state_table(spark, "orderlake_test_state.s", arrivals, root).collect())
+    twice = sorted(tuple(r) for r in merge_into_state_table(spark, "orderlake_test_state.s", arrivals, root).collect())
+    assert once == twice
+    assert {r[0]: r[4] for r in once} == {"O1": 7, "O2": 1, "O3": 1}
+    assert spark.read.parquet(first_location).count() == 2
