@@ -15,7 +15,7 @@ from orderlake.schemas import RAW_TYPED_SCHEMA
 from orderlake.session import new_run_root
 from orderlake.sources.catalog import create_database, register_external_table
 from orderlake.sources.tables import read_table
-from orderlake.sources.zones import write_partitioned
+from orderlake.sources.zones import overlaps, write_partitioned
 
 CURATED_DATABASE = "orderlake_curated"
 
@@ -72,7 +72,13 @@ def serve_ranked_categories_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 def register_partitioned_table(spark: SparkSession, validated_orders_path: str, database: str, table: str = "orders_partitioned", database_location: str | None = None) -> DataFrame:
     """Register the partitioned validated orders directly as an external
-    table, discovering its partitions, and read it by name."""
+    table, discovering its partitions, and read it by name.
+
+    A database folder that overlaps the dataset is refused: managed files
+    written there later would mix with, or replace, the dataset's own files.
+    """
+    if database_location is not None and overlaps(database_location, validated_orders_path):
+        raise ValueError(f"database location {database_location} overlaps dataset {validated_orders_path}")
     create_database(spark, database, database_location)
     name = register_external_table(spark, database, table, validated_orders_path, partitioned=True)
     return spark.table(name).select(*[F.col(f.name) for f in read_validated_orders(spark, validated_orders_path).schema.fields])

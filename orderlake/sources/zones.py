@@ -46,7 +46,8 @@ def read_zone(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).select(*[f"`{n}`" for n in schema.fieldNames()])
 
 
-def _same_or_nested(a: str, b: str) -> bool:
+def overlaps(a: str, b: str) -> bool:
+    """Whether two dataset paths are the same or one lies inside the other."""
     a, b = a.rstrip("/") + "/", b.rstrip("/") + "/"
     return a.startswith(b) or b.startswith(a)
 
@@ -58,7 +59,7 @@ def promote_dataset(spark: SparkSession, source: str, target: str, schema: Struc
     that overlaps its source is refused, since overwriting it would delete
     the input being read.
     """
-    if _same_or_nested(source, target):
+    if overlaps(source, target):
         raise ValueError(f"target {target} overlaps source {source}")
     write_dataset(read_zone(spark, source, schema), target, observation)
 

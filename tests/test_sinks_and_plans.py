@@ -71,7 +71,9 @@ def test_partition_pruned_read(spark):
     ingest_rows(df, f"{root}/raw")
     got = read_raw_partitions(spark, f"{root}/raw", "2025-06-01", "2025-08-01")
     assert sorted(r.order_date for r in got.collect()) == ["2025-06-01", "2025-07-04T09:30:00", "2025-07-31"]
-    assert "PartitionFilters: [isnotnull(order_date" in got._jdf.queryExecution().executedPlan().toString() or "order_date" in str(got._jdf.queryExecution().executedPlan())
+    scan = [line for line in plan(got).splitlines() if "FileScan parquet" in line][0]
+    assert "PartitionFilters: [isnotnull(order_date" in scan and "(order_date#" in scan
+    assert "PartitionFilters: []" not in scan
 
 
 def test_empty_input_fails_gate_not_read(spark):
@@ -183,3 +185,27 @@ def test_state_merge_is_idempotent_and_keeps_old_snapshot(spark):
     assert once == twice
     assert {r[0]: r[4] for r in once} == {"O1": 7, "O2": 1, "O3": 1}
     assert spark.read.parquet(first_location).count() == 2
+
+
+def test_storing_a_run_again_replaces_only_that_run(spark):
+    from pyspark.sql import functions as F
+
+    from orderlake.quality.store import read_results, run_report, store_results, with_run_id
+
+    root = new_root()
+    good = inline_source(spark, [("O1", "C1", "P1", "2026-01-05", 1, 1.0, "FOOD")])
+    bad = inline_source(spark, [("O1", "C1", "P1", "2026-01-05", 1, 1.0, "FOOD")] * 2)
+    store_results(with_run_id(evaluate_rules(good, retail_raw_suite()), "a"), f"{root}/dq")
+    store_results(with_run_id(evaluate_rules(bad, retail_raw_suite()), "b"), f"{root}/dq")
+    store_results(with_run_id(evaluate_rules(bad, retail_raw_suite()), "a"), f"{root}/dq")
+    report = {r.run_id: r for r in run_report(read_results(spark, f"{root}/dq")).collect()}
+    assert set(report) == {"a", "b"}
+    assert report["a"].failed == 1 and report["b"].failed == 1
+    assert read_results(spark, f"{root}/dq").where(F.col("run_id") == "a").count() == 15
+
+
+def test_register_refuses_overlapping_database(spark):
+    from orderlake.plans.publish import register_partitioned_table
+
+    with pytest.raises(ValueError):
+        register_partitioned_table(spark, "/tmp/x/validated/orders", "orderlake_test_overlap", database_location="/tmp/x/validated")
