@@ -101,6 +101,41 @@ def category_spelling_variants(landing: DataFrame) -> DataFrame:
     )
 
 
+def hot_key_share(landing: DataFrame, key_columns=("customer_id", "landing_file", "order_id")) -> DataFrame:
+    """Per key column and order month: the most frequent key value, its rows,
+    all rows of the month and its share of them.
+
+    Tells where one customer, file or id concentrates the month's rows, the
+    skew every grouping of that key must survive.  Counting is a map-side
+    combined ``groupBy``; the top value per month is a ``max`` over
+    (rows, value), so ties go to the larger value and no window is used.
+    NULL keys and NULL months are values of their own.
+    """
+    month = F.date_format(order_date_value("order_date"), "yyyy-MM")
+    pairs = landing.select(
+        month.alias("order_month"),
+        F.explode(F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).alias("value")) for c in key_columns])).alias("k"),
+    ).select("k.key_column", "order_month", "k.value")
+    counts = pairs.groupBy("key_column", "order_month", "value").agg(F.count(F.lit(1)).alias("n"))
+    return (
+        counts.groupBy("key_column", "order_month")
+        .agg(F.max(F.struct("n", "value")).alias("top"), F.sum("n").alias("rows"))
+        .select(
+            "key_column",
+            "order_month",
+            F.col("top.value").alias("top_value"),
+            F.col("top.n").alias("top_rows"),
+            F.col("rows").cast("long").alias("rows"),
+            (F.col("top.n") / F.col("rows")).alias("share"),
+        )
+    )
+
+
+def hot_key_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly concentration of landing rows on one customer, file or id."""
+    return hot_key_share(read_table(spark, tables_dir, "landing_orders"))
+
+
 def resent_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files that re-send an earlier file whole."""
     return resent_landing_files(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))
@@ -134,3 +169,12 @@ CATEGORY_SPELLING_VARIANTS_SQL = (
     "upper(trim(category, ' ')) IN ('ELECTRONICS', 'CLOTHING', 'FOOD', 'FURNITURE', 'SPORTS', 'BOOKS', 'TOYS') AS in_retail_set, "
     "CAST(count(*) AS BIGINT) AS rows FROM landing_orders GROUP BY category"
 )
+
+HOT_KEY_SHARE_SQL = " UNION ALL ".join(
+    "SELECT key_column, order_month, top_value, top_rows, rows, top_rows / rows AS share FROM ("
+    "SELECT key_column, order_month, value AS top_value, n AS top_rows, sum(n) OVER (PARTITION BY order_month) AS rows, "
+    "row_number() OVER (PARTITION BY order_month ORDER BY n DESC, value DESC NULLS LAST) AS rn FROM ("
+    f"SELECT '{c}' AS key_column, strftime({order_date_sql('order_date')}, '%Y-%m') AS order_month, {c} AS value, "
+    "CAST(count(*) AS BIGINT) AS n FROM landing_orders GROUP BY ALL) AS c) AS r WHERE rn = 1"
+    for c in ("customer_id", "landing_file", "order_id")
+)

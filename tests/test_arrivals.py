@@ -57,3 +57,7 @@ def test_late_order_rows(spark, duck, sf001):
 
 def test_category_spelling_variants(spark, duck, sf001):
     assert_same_rows(arrivals.category_spelling_variants_job(spark, sf001), duck, arrivals.CATEGORY_SPELLING_VARIANTS_SQL)
+
+
+def test_hot_key_share(spark, duck, sf001):
+    assert_same_rows(arrivals.hot_key_share_job(spark, sf001), duck, arrivals.HOT_KEY_SHARE_SQL)

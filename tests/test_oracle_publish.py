@@ -19,3 +19,11 @@ CASES = [
 @pytest.mark.parametrize("job,sql,ordered", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, sf001, job, sql, ordered):
     assert_same_rows(job(spark, sf001), duck, sql, ordered=ordered)
+
+
+def test_serve_preview_rows_belong_to_the_table(spark, duck, sf001):
+    preview = publish.serve_preview_orders_job(spark, sf001)
+    rows = preview.collect()
+    assert len(rows) == 10
+    table = spark.table(f"{publish.CURATED_DATABASE}.orders")
+    assert preview.exceptAll(table).count() == 0
