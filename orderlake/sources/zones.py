@@ -14,7 +14,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_partitioned(df: DataFrame, path: str, keys: Sequence[str], observation: Observation | None = None) -> None:
@@ -46,6 +46,21 @@ def read_zone(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).select(*[f"`{n}`" for n in schema.fieldNames()])
 
 
+def read_zone_text_partitions(spark: SparkSession, path: str, text_columns: Sequence[str] = ("order_date",)) -> DataFrame:
+    """Read a zone whose schema is not known in advance, keeping the named
+    partition columns as text.
+
+    Spark infers partition column types from folder names, so a folder of
+    ISO days would come back as dates and a folder of yyyyMMdd as integers;
+    the data columns' types come from the files.
+    """
+    inferred = spark.read.parquet(path).schema
+    schema = StructType(
+        [StructField(f.name, StringType(), True) if f.name in text_columns else f for f in inferred.fields]
+    )
+    return read_zone(spark, path, schema)
+
+
 def overlaps(a: str, b: str) -> bool:
     """Whether two dataset paths are the same or one lies inside the other."""
     a, b = a.rstrip("/") + "/", b.rstrip("/") + "/"

@@ -209,3 +209,25 @@ def test_register_refuses_overlapping_database(spark):
 
     with pytest.raises(ValueError):
         register_partitioned_table(spark, "/tmp/x/validated/orders", "orderlake_test_overlap", database_location="/tmp/x/validated")
+
+
+def test_zone_read_keeps_date_partitions_as_text(spark):
+    from orderlake.sources.zones import read_zone_text_partitions
+
+    root = new_root()
+    df = inline_source(spark, [("O1", "C1", "P1", d, 1, 1.0, "food") for d in ["2026-01-05", "2026-01-06"]])
+    ingest_rows(df, f"{root}/raw")
+    assert dict(spark.read.parquet(f"{root}/raw").dtypes)["order_date"] == "date"
+    kept = read_zone_text_partitions(spark, f"{root}/raw")
+    assert dict(kept.dtypes)["order_date"] == "string" and dict(kept.dtypes)["quantity"] == "int"
+    assert sorted(r.order_date for r in kept.collect()) == ["2026-01-05", "2026-01-06"]
+
+
+def test_validate_cli_exit_status(spark):
+    from orderlake.plans import validate
+
+    root = new_root()
+    ingest_rows(inline_source(spark, [("O1", "C1", "P1", "2026-01-05", 1, 1.0, "food")]), f"{root}/ok")
+    ingest_rows(inline_source(spark, [(None, "C1", "P1", "2026-01-05", 0, 1.0, "food")]), f"{root}/bad")
+    assert validate.main(["--raw", f"{root}/ok", "--basic"]) == 0
+    assert validate.main(["--raw", f"{root}/bad", "--basic"]) == 1
