@@ -136,6 +136,35 @@ def hot_key_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hot_key_share(read_table(spark, tables_dir, "landing_orders"))
 
 
+def file_arrival_delay(landing: DataFrame, files: DataFrame) -> DataFrame:
+    """Per landing file: the day in its path, when it landed, the whole days
+    between the two, and the earlier file it re-sends, if any.
+
+    Everything is at file grain: one fingerprint aggregate over the rows,
+    then joins of per-file tables.
+    """
+    resent = resent_landing_files(landing, files).select("landing_file", "original_file")
+    path_day = F.call_function("try_to_date", F.regexp_extract("landing_file", _PATH_DAY, 1), F.lit("yyyy-MM-dd"))
+    rows = landing.groupBy("landing_file").agg(F.count(F.lit(1)).alias("rows"))
+    return (
+        with_arrival_time(rows, files)
+        .join(resent, "landing_file", "left")
+        .select(
+            "landing_file",
+            path_day.alias("path_day"),
+            "landed_at",
+            F.datediff(F.to_date("landed_at"), path_day).alias("delay_days"),
+            "rows",
+            F.col("original_file").alias("resends"),
+        )
+    )
+
+
+def file_arrival_delay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Arrival delay of every landing file, re-sent copies marked."""
+    return file_arrival_delay(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))
+
+
 def resent_landing_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files that re-send an earlier file whole."""
     return resent_landing_files(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))

@@ -61,3 +61,20 @@ def test_category_spelling_variants(spark, duck, sf001):
 
 def test_hot_key_share(spark, duck, sf001):
     assert_same_rows(arrivals.hot_key_share_job(spark, sf001), duck, arrivals.HOT_KEY_SHARE_SQL)
+
+
+def test_file_arrival_delay(spark, sf001):
+    from orderlake.sources.tables import read_table
+
+    out = {r.landing_file: r for r in arrivals.file_arrival_delay_job(spark, sf001).collect()}
+    files = read_table(spark, sf001, "landing_files").collect()
+    assert set(out) == {f.landing_file for f in files}
+    resent = {r.landing_file: r.original_file for r in arrivals.resent_landing_files_job(spark, sf001).collect()}
+    for f in files:
+        r = out[f.landing_file]
+        day = f.landing_file.split("/")[2]
+        assert str(r.path_day) == day
+        assert r.delay_days == (f.landed_at.date() - r.path_day).days
+        assert r.resends == resent.get(f.landing_file)
+    total = read_table(spark, sf001, "landing_orders").count()
+    assert sum(r.rows for r in out.values()) == total
