@@ -231,3 +231,22 @@ def test_validate_cli_exit_status(spark):
     ingest_rows(inline_source(spark, [(None, "C1", "P1", "2026-01-05", 0, 1.0, "food")]), f"{root}/bad")
     assert validate.main(["--raw", f"{root}/ok", "--basic"]) == 0
     assert validate.main(["--raw", f"{root}/bad", "--basic"]) == 1
+
+
+def test_inferred_csv_types(spark):
+    from orderlake.sources.landing import inferred_schema_report, read_landing_inferred
+
+    root = new_root()
+    write_csv(root, "landing/a.csv", "O1,C1,P1,2026-01-05,2,10.50,food\nO2,C1,P1,2026-01-06,3,1.25,toys\n")
+    report = {name: t for _, name, t, _ in inferred_schema_report(read_landing_inferred(spark, f"{root}/landing"))}
+    assert report["quantity"] == "int" and report["unit_price"] == "double" and report["order_id"] == "string"
+
+
+def test_violating_rows(spark):
+    from orderlake.quality.basic import violating_rows
+    from orderlake.quality.rules import BETWEEN, NOT_NULL, Rule
+
+    # made-up order rows
+    df = inline_source(spark, [("O1", None, "P1", "2026-01-05", 0, 1.0, "food"), ("O2", "C1", "P1", "2026-01-05", 5, 1.0, "food")])
+    assert [r.order_id for r in violating_rows(df, Rule("n", NOT_NULL, "customer_id")).collect()] == ["O1"]
+    assert [r.order_id for r in violating_rows(df, Rule("b", BETWEEN, "quantity", min_value=1)).collect()] == ["O1"]

@@ -169,3 +169,22 @@ def test_one_pass_reconciliation_equals_summary_reconciliation(spark, sf001):
         for f in ("orders_revenue", "customer_revenue", "category_revenue"):
             x, y = a[m][f], b[m][f]
             assert (math.isnan(x) and math.isnan(y)) or x == pytest.approx(y, rel=1e-9)
+
+
+def test_reconciliation_flags_unbalanced_summary(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from orderlake.operators.summaries import summary_reconciliation
+    from orderlake.sources.tables import read_table
+
+    orders = enrich_orders(clean_orders(read_table(spark, sf001, "landing_orders")))
+    customers = customer_month_summary(orders)
+    tampered = customers.withColumn(
+        "total_revenue",
+        F.when(F.col("order_month") == "2025-03", F.col("total_revenue") + 1.0).otherwise(F.col("total_revenue")),
+    )
+    rows = {r.order_month: r.balanced for r in summary_reconciliation(orders, tampered, category_month_summary(orders)).collect()}
+    assert rows["2025-03"] is False
+    assert sum(1 for m, b in rows.items() if b is False) == 1 + sum(
+        1 for r in summary_reconciliation(orders, customers, category_month_summary(orders)).collect() if r.balanced is False
+    )
