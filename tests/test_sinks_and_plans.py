@@ -250,3 +250,14 @@ def test_violating_rows(spark):
     df = inline_source(spark, [("O1", None, "P1", "2026-01-05", 0, 1.0, "food"), ("O2", "C1", "P1", "2026-01-05", 5, 1.0, "food")])
     assert [r.order_id for r in violating_rows(df, Rule("n", NOT_NULL, "customer_id")).collect()] == ["O1"]
     assert [r.order_id for r in violating_rows(df, Rule("b", BETWEEN, "quantity", min_value=1)).collect()] == ["O1"]
+
+
+def test_elt_cli_exit_status(spark):
+    from orderlake.plans import elt
+
+    good, bad = new_root(), new_root()
+    write_csv(good, "landing/a.csv", "O1,C1,P1,2026-01-05,1,1.00,food\n")
+    write_csv(bad, "landing/a.csv", "O1,,P1,2026-01-05,1,1.00,food\n")
+    assert elt.main(["--root", good, "--database", "orderlake_test_cli"]) == 0
+    assert elt.main(["--root", bad, "--database", "orderlake_test_cli_bad"]) == 2
+    assert not os.path.exists(os.path.join(bad, "validated"))
