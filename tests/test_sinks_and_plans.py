@@ -261,3 +261,10 @@ def test_elt_cli_exit_status(spark):
     assert elt.main(["--root", good, "--database", "orderlake_test_cli"]) == 0
     assert elt.main(["--root", bad, "--database", "orderlake_test_cli_bad"]) == 2
     assert not os.path.exists(os.path.join(bad, "validated"))
+
+
+def test_single_line_ingest(spark):
+    root = new_root()
+    write_csv(root, "landing/a.csv", 'O1,C1,P1,2026-01-05,1,1.00,"toys, games"\nO2,C1,P1,2026-01-06,2,3.00,food\n')
+    assert ingest_csv(spark, f"{root}/landing", f"{root}/raw", multiline=False) == 2
+    assert sorted(r.category for r in read_raw(spark, f"{root}/raw").collect()) == ["food", "toys, games"]
