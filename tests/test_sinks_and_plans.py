@@ -268,3 +268,18 @@ def test_single_line_ingest(spark):
     write_csv(root, "landing/a.csv", 'O1,C1,P1,2026-01-05,1,1.00,"toys, games"\nO2,C1,P1,2026-01-06,2,3.00,food\n')
     assert ingest_csv(spark, f"{root}/landing", f"{root}/raw", multiline=False) == 2
     assert sorted(r.category for r in read_raw(spark, f"{root}/raw").collect()) == ["food", "toys, games"]
+
+
+def test_serve_sql_over_named_dataframes_and_catalog_scan(spark):
+    from orderlake.operators.serving import serve_sql
+    from orderlake.sources.catalog import catalog_scan, create_database
+
+    root = new_root()
+    # made-up order rows
+    orders = inline_source(spark, [("O1", "C1", "P1", "2026-01-05", 2, 1.5, "FOOD"), ("O2", "C2", "P1", "2026-01-05", 1, 4.0, "TOYS")])
+    got = serve_sql(spark, "SELECT category, sum(quantity * unit_price) AS revenue FROM {o} GROUP BY category ORDER BY revenue DESC", o=orders)
+    assert [tuple(r) for r in got.collect()] == [("TOYS", 4.0), ("FOOD", 3.0)]
+    orders.write.parquet(f"{root}/orders")
+    create_database(spark, "orderlake_test_scan", f"{root}/catalog")
+    register_external_table(spark, "orderlake_test_scan", "orders", f"{root}/orders")
+    assert catalog_scan(spark, "orderlake_test_scan.orders").count() == 2
