@@ -188,3 +188,15 @@ def test_reconciliation_flags_unbalanced_summary(spark, sf001):
     assert sum(1 for m, b in rows.items() if b is False) == 1 + sum(
         1 for r in summary_reconciliation(orders, customers, category_month_summary(orders)).collect() if r.balanced is False
     )
+
+
+def test_small_helpers(spark):
+    from orderlake.functions.parsing import null_indicator
+    from orderlake.operators.profile import preview_rows, row_count
+    from orderlake.operators.transforms import select_columns
+
+    df = text_rows(spark, [("O1", None, "P1", "2026-01-05", "1", "1.00", "food"), ("O2", "C2", "P2", "2026-01-06", "2", "2.00", "toys")])
+    assert [r[0] for r in df.select(null_indicator("customer_id")).collect()] == [1, 0]
+    assert row_count(df).collect()[0].row_count == 2
+    assert preview_rows(df, 1).count() == 1
+    assert select_columns(df, "order_id", "category").columns == ["order_id", "category"]
