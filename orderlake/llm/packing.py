@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlake.llm.store import stored
+from orderlake.llm.text import small_batches
 from orderlake.llm.tokens import word_tokenizer
 from orderlake.sources.tables import read_table
 
@@ -158,7 +159,7 @@ def tokenised_pieces(documents: DataFrame, tokenizer_path: str, capacity: int =
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = []
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokenizer.encode(batch.column("text").to_pylist())):
                 ids = np.append(ids, END_ID).astype("<u4")

@@ -36,7 +36,7 @@ from orderlake.llm.exchange import (
 )
 from orderlake.llm.ngram_filter import CountFilter, level_filter, quantised
 from orderlake.llm.store import stored
-from orderlake.llm.text import word_codes, words_of
+from orderlake.llm.text import small_batches, word_codes, words_of
 from orderlake.sources.tables import read_table
 
 FOLDS = 5
@@ -94,7 +94,7 @@ def _send_pairs(bits: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for batch in batches:
+        for batch in small_batches(batches):
             out = held_out(batch["doc_id"].to_pylist())
             held.append(_tokens([t for t, o in zip(batch["text"].to_pylist(), out) if not o])[0])
             size += len(held[-1])

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,3 +34,11 @@ def word_codes(words: list[bytes]) -> np.ndarray:
     if not words:
         return np.empty(0, np.uint64)
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False)
+
+
+def small_batches(batches: Iterator[pa.RecordBatch], size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes: words as Python objects take
+    many times the memory of their text."""
+    for batch in batches:
+        rows = max(1, len(batch) * size // max(1, batch.nbytes))
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))

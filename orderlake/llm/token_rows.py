@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.packing import CAPACITY, END_ID, default_tokenizer
+from orderlake.llm.text import small_batches
 from orderlake.llm.tokens import word_tokenizer
 from orderlake.sources.tables import read_table
 
@@ -106,7 +107,7 @@ def token_rows(documents: DataFrame, tokenizer_path: str, capacity: int = CAPACI
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         pieces, held = [], 0
-        for batch in batches:
+        for batch in small_batches(batches):
             encoded = tokenizer.encode(batch.column("text").to_pylist())
             for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoded):
                 ids = np.append(ids, END_ID).astype("<u4")
