@@ -31,6 +31,7 @@ MAX_REPEAT_PERCENT = 20
 WINDOW = 5
 RISK = 0.01
 ERROR = 0.05
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 STEPS = 20
 HIGHEST_STEP = 2 * STEPS
 
@@ -97,15 +98,17 @@ def with_measures(documents: DataFrame) -> DataFrame:
         .drop("__lines")
     )
     bits = F.floor(F.log2(F.size("__hashes"))).cast("int") + 1
-    return (
+    measured = (
         hashed.withColumn("n_words", F.size("__hashes").cast("long"))
         .withColumn("__bits", bits)
         .withColumn("__windows", F.when(F.col("n_words") >= WINDOW, _numbered_windows(F.col("__hashes"), F.col("__bits"))))
         .withColumn("__windows", F.sort_array("__windows"))
         .withColumn("__starts", _repeated_starts(F.col("__windows"), F.col("__bits")))
         .withColumn("n_repeat_words", F.coalesce(_covered_words(F.col("__starts")), F.lit(0).cast("long")))
-        .drop("__hashes", "__bits", "__windows", "__starts")
     )
+    # As a generator's output, the measures are computed once, below any filter on them.
+    others = [c for c in documents.columns if c not in MEASURES]
+    return measured.select(*others, F.inline(F.array(F.struct(*MEASURES))))
 
 
 def _step(symbols: Column, words: Column) -> Column:
