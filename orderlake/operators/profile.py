@@ -105,7 +105,14 @@ def stacked_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None)
             )
         ).alias("p")
     ).select("p.*")
-    return pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).cast("long").alias("distinct_count"))
+    counts = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_count"))
+    return _for_every_column(counts, columns, "distinct_count")
+
+
+def _for_every_column(counts: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """``counts`` with a row for each column, 0 where an empty table gave none."""
+    names = counts.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    return names.join(counts, "column_name", "left").select("column_name", F.coalesce(name, F.lit(0)).cast("long").alias(name))
 
 
 def distinct_values(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -128,7 +135,8 @@ def approx_distinct_profile(df: DataFrame, columns: Sequence[str] | None = None,
             F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value")) for c in columns])
         ).alias("p")
     ).select("p.*")
-    return pairs.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).cast("long").alias("estimate"))
+    estimates = pairs.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("estimate"))
+    return _for_every_column(estimates, columns, "estimate")
 
 
 def _numeric_stats(c: str) -> list[Column]:

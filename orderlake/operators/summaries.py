@@ -21,7 +21,7 @@ from orderlake.sources.tables import read_table
 # 4,096 registers (about 3 KB per group), a standard error near 1.6%, so the
 # 5% error bound is about three standard errors; groups below roughly 10,000
 # orders are counted by linear counting and are near exact.
-APPROX_RSD = 0.02
+APPROX_RSD = 0.01
 
 
 def customer_month_summary(orders: DataFrame) -> DataFrame:

@@ -77,7 +77,7 @@ def register_partitioned_table(spark: SparkSession, validated_orders_path: str,
     A database folder that overlaps the dataset is refused: managed files
     written there later would mix with, or replace, the dataset's own files.
     """
-    if database_location is not None and overlaps(database_location, validated_orders_path):
+    if database_location is not None and overlaps(spark, database_location, validated_orders_path):
         raise ValueError(f"database location {database_location} overlaps dataset {validated_orders_path}")
     create_database(spark, database, database_location)
     name = register_external_table(spark, database, table, validated_orders_path, partitioned=True)

@@ -17,6 +17,7 @@ file: every aggregate then groups by that key as well.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,6 +78,10 @@ def _unique_aggregate(df: DataFrame, column: str, by: Sequence[str]) -> tuple[Da
     return pre, totals
 
 
+# Rules fused into one aggregate; generated code grows with their number.
+RULES_PER_PASS = 200
+
+
 def evaluate_rules(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ()) -> DataFrame:
     """Evaluate ``rules`` on ``df``; one row per rule (per run key).
 
@@ -84,6 +89,9 @@ def evaluate_rules(df: DataFrame, rules: Sequence[Rule], by: Sequence[str] = ())
     column the table lacks fails with a NULL unexpected_count while the other
     rules still run.  element_count is the number of rows (of the run).
     """
+    if len(rules) > RULES_PER_PASS:
+        passes = [rules[i : i + RULES_PER_PASS] for i in range(0, len(rules), RULES_PER_PASS)]
+        return reduce(DataFrame.unionByName, (evaluate_rules(df, some, by) for some in passes))
     by = list(by)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
 

@@ -84,7 +84,8 @@ class Rule:
             return c.isNotNull() & outside
         if self.kind == MATCH_REGEX:
             text = c.cast("string")
-            return c.isNotNull() & ~text.rlike(self.regex)
+            # (?d): only \n ends a line, so $ does not match before a carriage return.
+            return c.isNotNull() & ~text.rlike(f"(?d){self.regex}")
         if self.kind == IN_SET:
             text = c.cast("string")
             value = normalize_text(text) if self.normalize else text

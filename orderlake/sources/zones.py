@@ -61,9 +61,18 @@ def read_zone_text_partitions(spark: SparkSession, path: str, text_columns: Sequ
     return read_zone(spark, path, schema)
 
 
-def overlaps(a: str, b: str) -> bool:
-    """Whether two dataset paths are the same or one lies inside the other."""
-    a, b = a.rstrip("/") + "/", b.rstrip("/") + "/"
+def _full_path(spark: SparkSession, path: str) -> str:
+    """A path with its file system's scheme and authority, without ``..``."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    uri = file_system.makeQualified(hadoop_path).toUri().normalize()
+    return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath().rstrip('/')}/"
+
+
+def overlaps(spark: SparkSession, a: str, b: str) -> bool:
+    """Whether two dataset paths are the same or one lies inside the other,
+    however they are written."""
+    a, b = _full_path(spark, a), _full_path(spark, b)
     return a.startswith(b) or b.startswith(a)
 
 
@@ -74,7 +83,7 @@ def promote_dataset(spark: SparkSession, source: str, target: str, schema: Struc
     that overlaps its source is refused, since overwriting it would delete
     the input being read.
     """
-    if overlaps(source, target):
+    if overlaps(spark, source, target):
         raise ValueError(f"target {target} overlaps source {source}")
     write_dataset(read_zone(spark, source, schema), target, observation)
 

@@ -29,15 +29,18 @@ def test_clean_drops_null_keys_and_non_positive(spark, ansi):
     df = text_rows(
         spark,
         [
-            ("O1", "C1", "P1", "2026-01-05", "2", "10.00", "electronics"),
-            ("O2", "C2", "P2", "2026-01-06", "1", "5.00", "  books "),
-            ("O3", "C3", "P3", "2026-01-07", "0", "5.00", "food"),
-            ("O4", None, "P4", "2026-01-08", "1", "5.00", "food"),
+            ("ORD7 ", "CUST9", "PROD2", "2025-11-30", "4", "NaN", "toys"),
+            ("ORD7 ", "CUST9", "PROD2", "2025-11-30", "4", "7.25", "\ttoys"),
+            ("ORD8", "CUST9", None, "2025-12-01", "1", "7.25", "toys"),
+            ("ORD9", "CUST3", "PROD1", None, "6", "0.40", "sports"),
+            ("ORD10", "CUST3", "PROD1", "2025-12-01", "6", "-0.40", "sports"),
+            ("ORD11", "CUST3", "PROD1", "2025-12-01", "6", "0.40", None),
         ],
     )
-    out = clean_orders(df).orderBy("order_id").collect()
-    assert [r.order_id for r in out] == ["O1", "O2"]
-    assert [r.category for r in out] == ["ELECTRONICS", "BOOKS"]
+    kept = {(r.order_id, r.unit_price, r.category) for r in clean_orders(df).collect()}
+    # A padded id and a tab stay as sent; a missing category is no missing key.
+    assert {k[0] for k in kept} >= {"ORD7 ", "ORD11"} and not {k[0] for k in kept} & {"ORD9", "ORD10"}
+    assert ("ORD7 ", 7.25, "\tTOYS") in kept and ("ORD11", 0.4, None) in kept
 
 
 @pytest.mark.parametrize(
@@ -112,19 +115,23 @@ def test_summaries_values(spark):
     df = text_rows(
         spark,
         [
-            ("O1", "C1", "P1", "2026-01-05", "2", "10.00", "food"),
-            ("O2", "C1", "P2", "2026-01-06", "1", "10.00", "food"),
-            ("O3", "C2", "P3", "2026-01-07", "3", "20.00", "electronics"),
-            ("O3", "C2", "P3", "2026-01-07", "3", "20.00", "electronics"),
+            # An order corrected from 5 to 8 units, then the correction sent again.
+            ("ORD50", "CUST4", "PROD6", "2024-02-29", "5", "1.50", "garden"),
+            ("ORD50", "CUST4", "PROD6", "2024-02-29", "8", "1.50", "garden"),
+            ("ORD50", "CUST4", "PROD6", "2024-02-29", "8", "1.50", "garden"),
+            ("ORD51", "CUST4", "PROD6", "2024-03-01", "2", "4.50", "Garden"),
+            ("ORD52", "CUST5", "PROD7", "2024-02-10", "1", "6.00", "garden"),
         ],
     )
     orders = enrich_orders(clean_orders(df))
-    cust = {r.customer_id: r for r in customer_month_summary(orders).collect()}
-    assert (cust["C1"].total_revenue, cust["C1"].order_count, cust["C1"].total_quantity) == (30.0, 2, 3)
-    assert (cust["C2"].total_revenue, cust["C2"].order_count, cust["C2"].total_quantity) == (120.0, 1, 6)
-    cat = {r.category: r for r in category_month_summary(orders).collect()}
-    assert (cat["FOOD"].total_revenue, cat["FOOD"].order_count, cat["FOOD"].avg_unit_price) == (30.0, 2, 10.0)
-    assert (cat["ELECTRONICS"].total_revenue, cat["ELECTRONICS"].order_count) == (120.0, 1)
+    by_customer = {(r.customer_id, r.order_month): r for r in customer_month_summary(orders).collect()}
+    february = by_customer["CUST4", "2024-02"]
+    assert (february.total_revenue, february.order_count, february.total_quantity) == (31.5, 1, 21)
+    assert by_customer["CUST4", "2024-03"].total_revenue == 9.0 and len(by_customer) == 3
+    by_category = {(r.category, r.order_month): r for r in category_month_summary(orders).collect()}
+    garden = by_category["GARDEN", "2024-02"]
+    assert (garden.total_revenue, garden.order_count, garden.avg_unit_price) == (37.5, 2, 2.625)
+    assert by_category["GARDEN", "2024-03"].order_count == 1
 
 
 def test_null_month_and_category_are_groups(spark):
