@@ -38,8 +38,8 @@ def test_clean_drops_null_keys_and_non_positive(spark, ansi):
         ],
     )
     kept = {(r.order_id, r.unit_price, r.category) for r in clean_orders(df).collect()}
-    # A padded id and a tab stay as sent; a missing category is no missing key.
-    assert {k[0] for k in kept} >= {"ORD7 ", "ORD11"} and not {k[0] for k in kept} & {"ORD9", "ORD10"}
+    # A padded id and a tab stay as sent; a missing date or category is no missing key.
+    assert {k[0] for k in kept} >= {"ORD7 ", "ORD9", "ORD11"} and "ORD10" not in {k[0] for k in kept}
     assert ("ORD7 ", 7.25, "\tTOYS") in kept and ("ORD11", 0.4, None) in kept
 
 
