@@ -42,6 +42,16 @@ def ranked_categories(category_summary: DataFrame) -> DataFrame:
     )
 
 
+def ask(spark: SparkSession, question: str, database: str) -> DataFrame:
+    """Answer SQL text that calls the published tables of ``database`` by their plain names."""
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        return spark.sql(question)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
 def serve_sql(spark: SparkSession, query: str, **tables: DataFrame) -> DataFrame:
     """Run SQL text over DataFrames passed by name, with no session view names."""
     return spark.sql(query, **tables)

@@ -39,8 +39,8 @@ def drop_null_keys(df: DataFrame, keys: Sequence[str] = KEY_COLUMNS) -> DataFram
     return df.where(keep)
 
 
-def conform_columns(df: DataFrame) -> DataFrame:
-    """Keep exactly the seven business columns, typed.
+def conform_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Keep exactly the seven business columns, typed, and those named in ``keep``.
 
     quantity becomes int and unit_price double (text is parsed leniently,
     columns already of that type are left untouched so filters still push
@@ -55,6 +55,7 @@ def conform_columns(df: DataFrame) -> DataFrame:
         to_int("quantity", types["quantity"]).alias("quantity"),
         to_double("unit_price", types["unit_price"]).alias("unit_price"),
         normalize_text("category").alias("category"),
+        *keep,
     )
 
 
@@ -63,12 +64,13 @@ def filter_positive(df: DataFrame) -> DataFrame:
     return df.where((F.col("quantity") > 0) & (F.col("unit_price") > 0))
 
 
-def clean_orders(df: DataFrame) -> DataFrame:
-    """Drop null keys, conform types and keep positive measures.
+def clean_orders(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Drop null keys, conform types and keep positive measures.  Columns named in
+    ``keep``, such as load time and source file, stay unchanged.
 
     Idempotent: cleaning the output again changes nothing.
     """
-    return df.transform(drop_null_keys).transform(conform_columns).transform(filter_positive)
+    return df.transform(drop_null_keys).transform(conform_columns, keep).transform(filter_positive)
 
 
 def enrich_orders(df: DataFrame) -> DataFrame:

@@ -23,7 +23,8 @@ from orderlake.sources.tables import read_table
 
 _OTHER_COLUMNS = tuple(c for c in BUSINESS_COLUMNS if c != "order_id")
 
-STATE_COLUMNS = BUSINESS_COLUMNS + ("updated_at",)
+# from_landing tells merged arrivals from the rows the state began with.
+STATE_COLUMNS = BUSINESS_COLUMNS + ("updated_at", "from_landing")
 
 # Catalog database holding order state tables made by the jobs below.
 STATE_DATABASE = "orderlake_state"
@@ -79,6 +80,7 @@ def state_from_raw(raw: DataFrame) -> DataFrame:
         to_double("unit_price", types["unit_price"]).alias("unit_price"),
         F.col("category"),
         F.col("_ingested_at").alias("updated_at"),
+        F.lit(False).alias("from_landing"),
     )
 
 
@@ -92,26 +94,26 @@ def arrivals_from_landing(landing: DataFrame, files: DataFrame) -> DataFrame:
         to_double("unit_price", "string").alias("unit_price"),
         F.col("category"),
         F.col("landed_at").alias("updated_at"),
+        F.lit(True).alias("from_landing"),
     )
 
 
 def upsert_latest(state: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
     """Merge arrivals into the state by order_id.
 
-    An arriving row replaces any stored row of its id; among arrivals the
-    latest updated_at wins, and among stored rows too.  Ties on time are
-    broken by the row values, so merging the same arrivals again gives the
-    same state.  Without arrivals this keeps the latest stored row per id.
+    A row from a landing file replaces any other row of its id; among rows of
+    one origin the latest updated_at wins.  The state remembers each row's
+    origin, and ties on time are broken by the row values, so files may be merged
+    again or in any order with the same result.  Without arrivals this keeps
+    the latest stored row per id.
     """
-    rows = state.where(F.col("order_id").isNotNull()).select(*STATE_COLUMNS, F.lit(0).alias("_prio"))
-    if arrivals is not None:
-        a = arrivals.where(F.col("order_id").isNotNull()).select(*STATE_COLUMNS, F.lit(1).alias("_prio"))
-        rows = rows.unionByName(a)
-    best = F.max(F.struct("_prio", "updated_at", *_OTHER_COLUMNS)).alias("w")
+    rows = state if arrivals is None else state.select(*STATE_COLUMNS).unionByName(arrivals.select(*STATE_COLUMNS))
+    rows = rows.where(F.col("order_id").isNotNull())
+    best = F.max(F.struct("from_landing", "updated_at", *_OTHER_COLUMNS)).alias("w")
     return (
         rows.groupBy("order_id")
         .agg(best)
-        .select("order_id", *[F.col(f"w.{c}").alias(c) for c in _OTHER_COLUMNS], "w.updated_at")
+        .select("order_id", *[F.col(f"w.{c}").alias(c) for c in _OTHER_COLUMNS], "w.updated_at", "w.from_landing")
     )
 
 
@@ -163,7 +165,7 @@ def upsert_latest_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{STATE_DATABASE}.order_state_{uuid.uuid4().hex[:8]}"
     create_state_table(spark, table, upsert_latest(state_from_raw(read_table(spark, tables_dir, "raw_orders"))), root)
     arrivals = arrivals_from_landing(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))
-    return merge_into_state_table(spark, table, arrivals, root)
+    return merge_into_state_table(spark, table, arrivals, root).drop("from_landing")
 
 
 # DuckDB SQL stating the version queries; ties are broken as the Spark plans

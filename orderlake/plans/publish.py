@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.operators.summaries import category_month_summary_sql, customer_month_summary_sql
-from orderlake.operators.transforms import enriched_orders_sql
-from orderlake.operators.serving import preview_orders, ranked_categories, ranked_customers, top_orders
+from orderlake.operators.transforms import clean_orders, conform_columns, enrich_orders, enriched_orders_sql
+from orderlake.operators.serving import ask, preview_orders, ranked_categories, ranked_customers, top_orders
 from orderlake.plans.ingest import read_raw_partitions
 from orderlake.plans.load import load_curated, load_report
 from orderlake.plans.transform import ValidatedPaths, read_validated_orders, transform
-from orderlake.schemas import RAW_TYPED_SCHEMA
+from orderlake.schemas import AUDIT_SCHEMA, KEY_COLUMNS, ORDERS_PARTITIONS, RAW_TYPED_SCHEMA
 from orderlake.session import new_run_root
 from orderlake.sources.catalog import create_database, register_external_table
 from orderlake.sources.tables import read_table
@@ -70,6 +70,46 @@ def serve_ranked_categories_job(spark: SparkSession, tables_dir: str) -> DataFra
     return ranked_categories(spark.table(f"{db}.category_summary"))
 
 
+def sql_category_growth_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each category's monthly revenue, share and growth, asked as SQL over the published orders."""
+    return ask(spark, CATEGORY_GROWTH_SQL, _curated(spark, tables_dir, "growth"))
+
+
+def publish_traced_orders(spark: SparkSession, raw: DataFrame, path: str, database: str, database_location: str | None = None) -> DataFrame:
+    """Publish the validated orders with each row's load time and source file as
+    ``database.traced_orders``; return the table."""
+    audit = AUDIT_SCHEMA.fieldNames()
+    write_partitioned(enrich_orders(clean_orders(raw, audit)), path, list(ORDERS_PARTITIONS))
+    create_database(spark, database, database_location)
+    return spark.table(register_external_table(spark, database, "traced_orders", path, partitioned=True))
+
+
+def account_per_file(raw: DataFrame, published: DataFrame) -> DataFrame:
+    """What became of each source file's raw rows: published, or dropped for a
+    missing key or for measures that are not positive."""
+    rows = conform_columns(raw, ["_source_file"])
+    missing = F.lit(False)
+    for key in KEY_COLUMNS:
+        missing = missing | F.col(key).isNull()
+    positive = F.coalesce((F.col("quantity") > 0) & (F.col("unit_price") > 0), F.lit(False))
+    dropped = rows.groupBy("_source_file").agg(
+        F.count("*").alias("raw_rows"),
+        F.count_if(missing).alias("missing_key_rows"),
+        F.count_if(~missing & ~positive).alias("rejected_measure_rows"),
+    )
+    kept = published.groupBy("_source_file").agg(F.count("*").alias("published_rows"), F.sum("revenue").alias("published_revenue"))
+    return dropped.join(kept, "_source_file", "left").fillna(0, ["published_rows"]).withColumn(
+        "published_revenue", F.coalesce("published_revenue", F.lit(0.0))
+    )
+
+
+def trace_published_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw orders published with their origin, accounted for per source file."""
+    root = new_run_root(spark, "trace")
+    raw = read_table(spark, tables_dir, "raw_orders")
+    return account_per_file(raw, publish_traced_orders(spark, raw, f"{root}/orders", CURATED_DATABASE, f"{root}/catalog"))
+
+
 def register_partitioned_table(spark: SparkSession, validated_orders_path: str, database: str, table: str = "orders_partitioned", database_location: str | None = None) -> DataFrame:
     """Register the partitioned validated orders directly as an external
     table, discovering its partitions, and read it by name.
@@ -123,6 +163,29 @@ SERVE_RANKED_CATEGORIES_SQL = (
     f"SELECT category, order_month, total_revenue, order_count FROM ({_CATEGORY_SQL}) AS g "
     "ORDER BY total_revenue DESC, category NULLS FIRST, order_month NULLS FIRST"
 )
+# A question to the published tables, in SQL that Spark and DuckDB both read.
+# The range holds only the calendar month just before, so a gap gives NULL.
+CATEGORY_GROWTH_SQL = """
+WITH monthly AS (
+  SELECT category, order_month, sum(revenue) AS revenue,
+    CAST(substring(order_month, 1, 4) AS INT) * 12 + CAST(substring(order_month, 6, 2) AS INT) AS month_no
+  FROM orders WHERE order_month IS NOT NULL AND NOT isnan(revenue) GROUP BY category, order_month
+), compared AS (
+  SELECT category, order_month, revenue, revenue / sum(revenue) OVER (PARTITION BY order_month) AS month_share,
+    sum(revenue) OVER (PARTITION BY category ORDER BY month_no RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING) AS previous_revenue
+  FROM monthly
+)
+SELECT *, revenue / previous_revenue AS growth FROM compared
+"""
+
+TRACE_PUBLISHED_ORDERS_SQL = (
+    "SELECT _source_file, count(*) AS raw_rows, count(*) FILTER (missing) AS missing_key_rows, "
+    "count(*) FILTER (NOT missing AND NOT positive) AS rejected_measure_rows, "
+    "count(*) FILTER (NOT missing AND positive) AS published_rows, "
+    "coalesce(sum(CAST(quantity AS DOUBLE) * unit_price) FILTER (NOT missing AND positive), 0) AS published_revenue FROM ("
+    "SELECT *, order_id IS NULL OR customer_id IS NULL OR product_id IS NULL AS missing, "
+    "coalesce(quantity > 0 AND unit_price > 0, false) AS positive FROM raw_orders) AS judged GROUP BY _source_file"
+)
 PARTITION_PRUNED_READ_SQL = (
     "SELECT order_id, customer_id, product_id, order_date, quantity, unit_price, category, _ingested_at, _source_file "
     "FROM raw_orders WHERE order_date >= '2025-06-01' AND order_date < '2025-08-01'"

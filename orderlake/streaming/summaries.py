@@ -99,7 +99,7 @@ def apply_batch(spec: SummarySpec, batch: DataFrame, batch_id: int, partials_pat
         if not months:
             return
         (
-            partial.write.mode("overwrite")
+            partial.hint("rebalance", "order_month").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("order_month", "batch_id")
             .parquet(partials_path)
@@ -109,7 +109,7 @@ def apply_batch(spec: SummarySpec, batch: DataFrame, batch_id: int, partials_pat
     touched = spark.read.parquet(partials_path).where(_month_filter(months))
     summary = touched.groupBy(spec.group, "order_month").agg(*spec.final)
     (
-        summary.write.mode("overwrite")
+        summary.hint("rebalance", "order_month").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_month")
         .parquet(summary_path)

@@ -180,6 +180,7 @@ def test_state_merge_is_idempotent_and_keeps_old_snapshot(spark):
     assert state.count() == 2
     schema = StructType([StructField(c, StringType()) for c in ("order_id", "customer_id", "product_id", "order_date", "quantity", "unit_price", "category")] + [StructField("updated_at", TimestampType())])
     arrivals = spark.createDataFrame([("O1", "C1", "P1", "2026-01-05", 7, 1.5, "food", dt.datetime(2026, 1, 1)), ("O3", "C3", "P3", "2026-01-08", 1, 2.0, "books", dt.datetime(2026, 1, 8))], schema.simpleString().replace("quantity:string", "quantity:int").replace("unit_price:string", "unit_price:double"))
+    arrivals = arrivals.withColumn("from_landing", F.lit(True))
     once = sorted(tuple(r) for r in merge_into_state_table(spark, "orderlake_test_state.s", arrivals, root).collect())
     twice = sorted(tuple(r) for r in merge_into_state_table(spark, "orderlake_test_state.s", arrivals, root).collect())
     assert once == twice
@@ -187,6 +188,24 @@ def test_state_merge_is_idempotent_and_keeps_old_snapshot(spark):
     assert spark.read.parquet(first_location).count() == 2
 
 
+def test_merging_an_earlier_file_again_keeps_the_later_correction(spark):
+    import datetime as dt
+
+    from orderlake.operators.versions import upsert_latest
+
+    def order(quantity, day, from_landing):  # made up for the test
+        row = ("O1", "C1", "P1", "2026-01-05", quantity, 1.0, "food", dt.datetime(2026, 1, day), from_landing)
+        names = "order_id string, customer_id string, product_id string, order_date string, quantity int, unit_price double, category string"
+        return spark.createDataFrame([row], f"{names}, updated_at timestamp, from_landing boolean")
+
+    stored, early, late = order(1, 20, False), order(2, 6, True), order(3, 7, True)
+    for arrivals in ([early, late], [early, late, early], [late, early]):
+        state = stored
+        for arrival in arrivals:
+            state = upsert_latest(state, arrival)
+        assert [r["quantity"] for r in state.collect()] == [3]
+
+
 def test_storing_a_run_again_replaces_only_that_run(spark):
     from pyspark.sql import functions as F
 
