@@ -52,6 +52,8 @@ class CoverTree:
             near[0] = True
             groups.append(members[near])
             members = members[~near]
+        if 2 * len(groups) > stop - start:  # mostly single points: one matrix compares them faster than nodes
+            return node
         self.order[start:stop] = np.concatenate(groups)
         ends = start + np.cumsum([0, *map(len, groups)])
         node.children = [self._build(int(a), int(b)) for a, b in zip(ends, ends[1:])]
@@ -77,11 +79,10 @@ class Links:
 
     def join(self, a: np.ndarray, b: np.ndarray, close: np.ndarray) -> None:
         apart = close & (self.labels[a][:, None] != self.labels[b][None, :])
-        while apart.any():
-            i, j = np.unravel_index(int(apart.argmax()), apart.shape)
-            low, high = sorted((self.labels[a[i]], self.labels[b[j]]))
-            self.labels[self.labels == high] = low
-            apart &= self.labels[a][:, None] != self.labels[b][None, :]
+        for i in np.flatnonzero(apart.any(axis=1)):
+            met = np.append(self.labels[b[close[i]]], self.labels[a[i]])
+            if (met != met[0]).any():
+                self.labels[np.isin(self.labels, met)] = met.min()
 
 
 def link_close(trees: list[CoverTree], offsets: list[int], links: Links, cosine: float) -> None:
