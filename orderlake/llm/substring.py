@@ -1,14 +1,26 @@
 """Removing passages that occur more than once in a corpus.
 
 A passage is repeated if it has a window of ``min_words`` words that also starts
-anywhere else, in another document or in the same one. Each block of documents sends the
-fingerprints of its distinct windows to be counted across the corpus (see
-:mod:`orderlake.llm.exchange`), and drops the words of the windows that turn out repeated.
+anywhere else, in another document or in the same one. Suffix automata find these passages:
+
+1. Each block of documents sends the fingerprints of its distinct windows to be counted
+   across the corpus (see :mod:`orderlake.llm.exchange`). Text whose windows are all unique
+   can't be repeated and goes no further.
+2. The rest is cut into passages that share an anchor, the smallest hash of ANCHOR_WORDS
+   words in a window. Equal windows have equal anchors, so their passages meet in
+   one shard. Neighbouring passages overlap by less than a window.
+3. A shard builds a suffix automaton of each anchor's passages, word by word, and streams the
+   passages through it. Where the longest run found twice or more has ``min_words`` words, the
+   window that ends there is repeated. The shard tells the blocks the keys of these windows.
+4. The blocks drop the words of these windows.
+
+No automaton is sent to all executors: the repeated text of a corpus grows with it.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -25,10 +37,13 @@ from orderlake.llm.exchange import (
     reply_to_blocks,
     with_blocks,
 )
+from orderlake.llm.suffix_automaton import SuffixAutomaton
 from orderlake.llm.text import word_codes, words_of
 from orderlake.sources.tables import read_table
 
 MIN_WORDS = 35
+ANCHOR_WORDS = 12
+SHARD_BYTES = 4_000_000
 KEY_BYTES = 7
 FACTOR = 0x9E3779B97F4A7C15
 
@@ -51,18 +66,30 @@ def window_keys(codes: np.ndarray, size: int) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
-def _windows(texts: list[str | None], size: int) -> tuple[list[list[bytes]], np.ndarray, np.ndarray]:
-    """Words per text, keys of all their windows, and where each text's windows start."""
+def window_anchors(codes: np.ndarray, size: int) -> np.ndarray:
+    """Per window of ``size`` codes, the smallest fingerprint of ANCHOR_WORDS codes in it."""
+    anchor = min(ANCHOR_WORDS, size)
+    smallest, span, wanted = window_keys(codes, anchor), 1, size - anchor + 1
+    while span < wanted:
+        step = min(span, wanted - span)
+        smallest = np.minimum(smallest[:-step], smallest[step:])
+        span += step
+    return smallest
+
+
+def _windows(texts: list[str | None], size: int) -> tuple[list[list[bytes]], list[np.ndarray], np.ndarray, np.ndarray]:
+    """Words and word codes per text, keys of all their windows, and where each text's windows start."""
     words = [words_of(t) for t in texts]
     codes = word_codes([w for text in words for w in text])
     ends = np.cumsum([0, *map(len, words)])
-    keys = [window_keys(codes[a:b], size) for a, b in zip(ends, ends[1:])]
-    return words, np.concatenate([np.empty(0, np.uint64), *keys]), np.cumsum([0, *map(len, keys)])
+    codes = [codes[a:b] for a, b in zip(ends, ends[1:])]
+    keys = [window_keys(c, size) for c in codes]
+    return words, codes, np.concatenate([np.empty(0, np.uint64), *keys]), np.cumsum([0, *map(len, keys)])
 
 
 def _send_windows(size: int, bits: int):
     def send(key: tuple, table: pa.Table) -> pa.Table:
-        keys = np.unique(_windows(table["text"].to_pylist(), size)[1])
+        keys = np.unique(_windows(table["text"].to_pylist(), size)[2])
         parts = bucket_parts(keys, bits)
         rows = [pa.array([key[0].as_py()] * len(parts), pa.int64()), pa.array([b for b, _ in parts], pa.int32())]
         sent = pa.array([packed_keys(keys[part], KEY_BYTES) for _, part in parts], pa.binary())
@@ -71,11 +98,74 @@ def _send_windows(size: int, bits: int):
     return send
 
 
-def _remove_repeated(size: int):
-    def remove(table: pa.Table, replies: pa.Table) -> pa.Table:
-        words, keys, starts = _windows(table["text"].to_pylist(), size)
+def _send_passages(size: int, shards: int):
+    """Each distinct passage of a block's windows that may be repeated, to its anchor's shard."""
+
+    def send(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
+        words, codes, keys, starts = _windows(table["text"].to_pylist(), size)
         _, place, here = np.unique(keys, return_inverse=True, return_counts=True)
-        repeated = ((here > 1) | answers_in_order(replies, bool))[place]
+        candidates = ((here > 1) | answers_in_order(replies, bool))[place]
+        passages = Counter()
+        for text, code, a, b in zip(words, codes, starts, starts[1:]):
+            candidate = candidates[a:b]
+            if not candidate.any():
+                continue
+            anchors = window_anchors(code, size)
+            cuts = np.flatnonzero((anchors[1:] != anchors[:-1]) | (candidate[1:] != candidate[:-1])) + 1
+            first = np.concatenate([[0], cuts])
+            last = np.concatenate([cuts, [len(candidate)]])
+            chosen = candidate[first]
+            for anchor, i, j in zip(anchors[first[chosen]].tolist(), first[chosen].tolist(), last[chosen].tolist()):
+                passages[anchor, b" ".join(text[i : j + size - 1])] += 1
+        anchors = np.array([anchor for anchor, _ in passages], np.uint64)
+        columns = [
+            pa.array([key[0].as_py()] * len(passages), pa.int64()),
+            pa.array((anchors % np.uint64(shards)).astype(np.int32)),
+            pa.array(anchors.view(np.int64)),
+            pa.array([passage for _, passage in passages], pa.binary()),
+            pa.array(list(passages.values()), pa.int64()),
+        ]
+        return pa.table(columns, ["block", "shard", "anchor", "passage", "times"])
+
+    return send
+
+
+def _repeated_windows(passages: dict[bytes, int], size: int) -> dict[bytes, bytes]:
+    """Keys of the windows of each passage that occur twice or more in all of them.
+
+    ``passages`` gives the number of times that each occurs."""
+    automaton = SuffixAutomaton()
+    texts = {passage: passage.split(b" ") for passage in passages}
+    for passage, times in passages.items():
+        automaton.add(texts[passage], times)
+    repeated = automaton.repeated_lengths()
+    found = {}
+    for passage, text in texts.items():
+        lengths = np.fromiter(automaton.matches(text, repeated), np.int64, len(text))
+        found[passage] = window_keys(word_codes(text), size)[lengths[size - 1 :] >= size].tobytes()
+    return found
+
+
+def _find_repeated(size: int):
+    def find(table: pa.Table) -> pa.Table:
+        anchors: dict[int, Counter] = defaultdict(Counter)
+        columns = [table[name].to_pylist() for name in ("anchor", "passage", "times")]
+        for anchor, passage, times in zip(*columns):
+            anchors[anchor][passage] += times
+        found = {anchor: _repeated_windows(passages, size) for anchor, passages in anchors.items()}
+        replies = defaultdict(list)
+        for block, anchor, passage in zip(table["block"].to_pylist(), *columns[:2]):
+            replies[block].append(found[anchor][passage])
+        keys = pa.array([b"".join(parts) for parts in replies.values()], pa.binary())
+        return pa.table([pa.array(list(replies), pa.int64()), keys], ["block", "keys"])
+
+    return find
+
+
+def _remove_repeated(size: int):
+    def remove(table: pa.Table, found: pa.Table) -> pa.Table:
+        words, _, keys, starts = _windows(table["text"].to_pylist(), size)
+        repeated = np.isin(keys, np.frombuffer(b"".join(found["keys"].to_pylist()), np.uint64))
         kept_texts, removed, counts = [], [], []
         for text, a, b in zip(words, starts, starts[1:]):
             change = np.zeros(len(text) + 1, np.int64)
@@ -110,10 +200,19 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
     blocks = with_blocks(documents, total)
     sent = blocks.groupBy("block").applyInArrow(_send_windows(min_words, bucket_bits(total)), SENT)
     replies = reply_to_blocks(sent, KEY_BYTES, lambda blocks, _: blocks > 1)
+    passages = (
+        blocks.groupBy("block")
+        .cogroup(replies.groupBy("block"))
+        .applyInArrow(
+            _send_passages(min_words, max(1, total // SHARD_BYTES)),
+            "block long, shard int, anchor long, passage binary, times long",
+        )
+    )
+    found = passages.groupBy("shard").applyInArrow(_find_repeated(min_words), "block long, keys binary")
     others = [f for f in documents.schema if f.name != "text"]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in [*others, documents.schema["text"]])
     schema += ", n_words long, n_removed long, kept_sha256 string, kept_text string"
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_remove_repeated(min_words), schema)
+    return blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(_remove_repeated(min_words), schema)
 
 
 def remove_repeated_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:

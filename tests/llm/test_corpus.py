@@ -21,6 +21,7 @@ from orderlake.llm.scoring import score_documents
 from orderlake.llm.sharding import shard_documents
 from orderlake.llm.simhash import near_duplicates
 from orderlake.llm.substring import remove_repeated_passages
+from orderlake.llm.suffix_automaton import SuffixAutomaton
 from orderlake.llm.token_rows import best_fit_decreasing, token_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -70,6 +71,23 @@ def test_repeated_passages(documents, texts):
         assert (row.n_words, row.n_removed, row.kept_sha256) == (len(text), len(drop), hashlib.sha256(kept).hexdigest())
 
 
+def test_automaton_finds_the_longest_repeated_runs():
+    """Made-up letters stand for words; one passage is there twice."""
+    passages = {"abcabcabd": 1, "bcabx": 1, "xyzxy": 2, "aaaaa": 1}
+    runs = Counter()
+    for passage, times in passages.items():
+        for i in range(len(passage)):
+            for j in range(i + 1, len(passage) + 1):
+                runs[passage[i:j]] += times
+    automaton = SuffixAutomaton()
+    for passage, times in passages.items():
+        automaton.add(passage, times)
+    repeated = automaton.repeated_lengths()
+    for text in [*passages, "zabcabxyzxyq", "", "qq"]:
+        longest = [max((j - i for i in range(j) if runs[text[i:j]] > 1), default=0) for j in range(1, len(text) + 1)]
+        assert list(automaton.matches(text, repeated)) == longest
+
+
 def test_shards_have_equal_bytes(documents, texts):
     rows = shard_documents(documents, 4).collect()
     assert {r.doc_id: r["size"] for r in rows} == {i: len((t or "").encode()) + 1 for i, t in texts.items()}
