@@ -3,11 +3,16 @@
 The raw zone is read once: cleaned and enriched orders are written first
 (partitioned by year then month), and both summaries are computed from that
 written output rather than by re-reading and re-cleaning raw data.  Each
-write replaces its whole dataset.
+write replaces its whole dataset.  Run as a module to transform a raw zone::
+
+    python -m orderlake.plans.transform --raw s3a://bucket/retail/raw --validated s3a://bucket/retail/validated
 """
 
 from __future__ import annotations
 
+import argparse
+import logging
+import sys
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +20,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from orderlake.operators.summaries import category_month_summary, customer_month_summary
 from orderlake.operators.transforms import clean_orders, enrich_orders
 from orderlake.schemas import ORDERS_PARTITIONS, SUMMARY_PARTITIONS, VALIDATED_ORDERS_SCHEMA
-from orderlake.sources.zones import observed_rows, read_zone, write_partitioned
+from orderlake.sources.zones import observed_rows, read_zone, read_zone_text_partitions, write_partitioned
 
 
 @dataclass(frozen=True)
@@ -58,4 +63,19 @@ def transform(spark: SparkSession, raw: DataFrame, validated_root: str) -> int:
 
 def transform_from_path(spark: SparkSession, raw_path: str, validated_root: str) -> int:
     """Transform the raw zone stored at ``raw_path``."""
-    return transform(spark, spark.read.parquet(raw_path), validated_root)
+    return transform(spark, read_zone_text_partitions(spark, raw_path), validated_root)
+
+
+def main(argv: list[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(description="Clean and enrich a raw zone and summarise it by month.")
+    parser.add_argument("--raw", required=True, help="raw zone path")
+    parser.add_argument("--validated", required=True, help="validated zone path, replaced by this run")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("orderlake-transform").getOrCreate()
+    rows = transform_from_path(spark, args.raw, args.validated)
+    logging.getLogger(__name__).warning("wrote %d orders into %s", rows, args.validated)
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())

@@ -1,6 +1,7 @@
 """Zones, catalog, ELT runs and physical plan shapes.  Landing files here are
 written by the tests with made-up order rows."""
 
+import json
 import os
 import tempfile
 
@@ -282,6 +283,29 @@ def test_elt_cli_exit_status(spark):
     assert not os.path.exists(os.path.join(bad, "validated"))
 
 
+def test_elt_gated_by_a_json_suite(spark):
+    """Made-up orders: the second batch repeats an id, which only the suite forbids."""
+    from orderlake.plans import elt, load, transform, validate
+
+    root, alone = new_root(), new_root()
+    expectations = [{"expectation_type": "expect_column_values_to_be_unique", "kwargs": {"column": "order_id"}}]
+    suite = os.path.join(root, "suite.json")
+    with open(suite, "w") as out:
+        json.dump({"expectation_suite_name": "ids", "expectations": expectations}, out, indent=2)
+    run = ["--root", root, "--database", "orderlake_test_suite", "--suite", suite, "--run-id"]
+    write_csv(root, "landing/a.csv", "O1,C1,P1,2026-01-05,1,1.00,food\n")
+    assert elt.main([*run, "007"]) == 0
+    write_csv(root, "landing/b.csv", "O1,C2,P1,2026-01-06,2,1.00,food\n")
+    assert elt.main([*run, "8"]) == 2
+    assert [r.customer_id for r in spark.table("orderlake_test_suite.orders").collect()] == ["C1"]
+    assert validate.main(["--raw", f"{root}/raw", "--suite-json", suite]) == 1
+    assert validate.main(["--raw", f"{root}/raw", "--basic"]) == 0
+
+    assert transform.main(["--raw", f"{root}/raw", "--validated", f"{alone}/validated"]) == 0
+    assert load.main(["--validated", f"{alone}/validated", "--curated", f"{alone}/curated", "--database", "orderlake_test_alone"]) == 0
+    assert spark.table("orderlake_test_alone.orders").count() == 2
+
+
 def test_single_line_ingest(spark):
     root = new_root()
     write_csv(root, "landing/a.csv", 'O1,C1,P1,2026-01-05,1,1.00,"toys, games"\nO2,C1,P1,2026-01-06,2,3.00,food\n')
