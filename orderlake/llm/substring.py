@@ -44,7 +44,8 @@ from orderlake.sources.tables import read_table
 MIN_WORDS = 35
 ANCHOR_WORDS = 12
 SHARD_BYTES = 4_000_000
-KEY_BYTES = 7
+# With the bucket's bits, few unique windows share a fingerprint; the automata sort these out.
+KEY_BYTES = 4
 FACTOR = 0x9E3779B97F4A7C15
 
 
