@@ -61,16 +61,26 @@ RULES = (
 MARKS = ("licensed", "license", "permission", "copyright")
 
 
+def _normal(text: Column) -> Column:
+    """A text's words in lower case, with one space between them, or one "|" where a sentence may end.
+
+    That is at a full stop, colon, semicolon, exclamation or question mark before white space, at an
+    empty line, and before a line that starts with a capital letter. Comment signs count as white space."""
+    plain = F.regexp_replace(text, r"[^\p{L}\p{N}\n.:;!?]+", " ")
+    ended = F.regexp_replace(plain, r"[.:;!?](?=\s|$)|\n ?\n|\n ?(?=\p{Lu})", "|")
+    return F.regexp_replace(F.regexp_replace(F.lower(ended), r"[^\p{L}\p{N}|]+", " "), r" ?\|[ |]*", "|")
+
+
 def licence_sentences(text: Column, known: dict[str, str]) -> Column:
     """Identifiers of the known sentences in a text, in order.
 
-    A sentence ends at a full stop, colon, exclamation or question mark before white
-    space, at an empty line, or at the end of a line that is followed by a capital letter."""
-    ends = r"(?<=[.:!?])\s+|\n\s*\n|\n(?=\p{Lu})"
-    table = F.create_map(*(F.lit(x) for name, sentence in known.items() for x in (sentence, name)))
-    normal = lambda sentence: F.btrim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
-    marked = F.filter(F.split(text, ends), lambda s: s.rlike(f"(?i){'|'.join(MARKS)}"))
-    return F.array_compact(F.transform(marked, lambda s: F.try_element_at(table, normal(s))))
+    A known sentence begins and ends where sentences may end. Inside it such places don't count,
+    so that it is found however its lines are broken and its clauses joined."""
+    patterns = {name: sentence.replace(" ", "[ |]") for name, sentence in known.items()}
+    any_known = rf"(?<![^|])(?:{'|'.join(sorted(patterns.values(), key=len))})(?![^|])"
+    found = F.regexp_extract_all(F.btrim(_normal(text)), F.lit(any_known), F.lit(0))
+    identifier = lambda s: F.coalesce(*(F.when(s.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in patterns.items()))
+    return F.transform(found, identifier)
 
 
 def scan_licences(

@@ -4,6 +4,7 @@ null, empty, repeated and long ones among them."""
 import hashlib
 import math
 import os
+import textwrap
 import zlib
 from collections import Counter
 
@@ -238,3 +239,39 @@ def test_licences(spark):
     ]
     found = scan_licences(spark.createDataFrame(texts, "doc_id long, text string")).collect()
     assert {r.doc_id: r.licences for r in found} == {1: ["MIT"], 2: [], 3: [], 4: [], 5: ["Apache-2.0", "CC-BY-NC-4.0"]}
+
+
+APACHE_2_NOTICE = """\
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS.
+"""
+GPL_3_NOTICE = """\
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+"""
+
+
+def licences_of(spark, texts):
+    """Licences per text, for texts as they are, in comments below a made-up owner's line, and with other line breaks."""
+    forms = {}
+    for name, text in texts.items():
+        lines = ["Copyright 2020 A. Writer", "", *text.splitlines()]
+        forms[name, "plain"] = text
+        forms[name, "hash"] = "\n".join(f"# {line}".rstrip() for line in lines) + "\nimport os\n"
+        forms[name, "star"] = "/*\n" + "\n".join(f" * {line}".rstrip() for line in lines) + "\n */\nint x;\n"
+        forms[name, "narrow"] = "\n\n".join(textwrap.fill(part, 34) for part in text.split("\n\n"))
+    rows = scan_licences(spark.createDataFrame([(*k, t) for k, t in forms.items()], "name string, form string, text string"))
+    return {(r.name, r.form): r.licences for r in rows.collect()}
+
+
+def test_standard_notices_in_any_layout(spark):
+    found = licences_of(spark, {"Apache-2.0": APACHE_2_NOTICE, "GPL-3.0-or-later": GPL_3_NOTICE})
+    assert len(found) == 8 and found == {key: [key[0]] for key in found}
