@@ -14,7 +14,38 @@ from pyspark.sql import functions as F
 
 from orderlake.sources.tables import read_table
 
-# Known sentences in normalised form, by identifier.
+# GNU licences: their names, and the versions as notices give them.
+GNU = (
+    ("GPL-2.0", "general", "2"),
+    ("GPL-3.0", "general", "3"),
+    ("LGPL-2.0", "library general", "2"),
+    ("LGPL-2.1", "lesser general", "2 1"),
+    ("LGPL-3.0", "lesser general", "3"),
+    ("AGPL-3.0", "affero general", "3"),
+)
+# What follows "under the terms of the GNU ... public license", by what it allows.
+GNU_TERMS = (
+    ("or-later", "as published by the free software foundation either version {} of the license or at your option any later version"),
+    ("or-later", "as published by the free software foundation either version {} or at your option any later version"),
+    ("only", "as published by the free software foundation version {}"),
+    ("only", "as published by the free software foundation version {} of the license"),
+    ("only", "version {} as published by the free software foundation"),
+    ("only", "version {} only as published by the free software foundation"),
+)
+GNU_NOTICES = {
+    f"{licence}-{allowed}-{i}": f"you can redistribute it and or modify it under the terms of the gnu {name} public license {terms.format(version)}"
+    for licence, name, version in GNU
+    for i, (allowed, terms) in enumerate(GNU_TERMS)
+}
+CREATIVE_COMMONS = {
+    "by-nd": "attribution noderivatives",
+    "by-sa": "attribution sharealike",
+    "by-nc": "attribution noncommercial",
+    "by-nc-sa": "attribution noncommercial sharealike",
+    "by-nc-nd": "attribution noncommercial noderivatives",
+}
+
+# Known sentences in normalised form, by identifier. A "*" stands for a name of up to NAME_WORDS words.
 SENTENCES = {
     "released-mit": "released under the mit license",
     "licensed-mit": "licensed under the mit license",
@@ -32,14 +63,56 @@ SENTENCES = {
     "licensed-apache-2-long": "licensed under the apache license version 2 0 the license",
     "apache-2-compliance": "you may not use this file except in compliance with the license",
     "gpl-3-work": "this work is licensed under the gnu general public license version 3",
-    "gpl-redistribute": (
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-        "license as published by the free software foundation either version 3 of the license or at your option any later version"
-    ),
     "cc-by-4": "licensed under cc by 4 0",
-    "cc-by-sa-4": "licensed under cc by sa 4 0",
-    "cc-by-nc-4": "licensed under cc by nc 4 0",
     "cc-by-4-long": "this work is licensed under a creative commons attribution 4 0 international license",
+    "bsd-grant": (
+        "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+        "following conditions are met"
+    ),
+    "bsd-source": (
+        "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer"
+    ),
+    "bsd-binary": (
+        "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following "
+        "disclaimer in the documentation and or other materials provided with the distribution"
+    ),
+    "bsd-advertising": (
+        "all advertising materials mentioning features or use of this software must display the following acknowledgement"
+    ),
+    "bsd-names": (
+        "neither the name of * nor the names of its contributors may be used to endorse or promote products derived from this "
+        "software without specific prior written permission"
+    ),
+    "bsd-disclaimer": (
+        "this software is provided by * as is and any express or implied warranties including but not limited to the implied "
+        "warranties of merchantability and fitness for a particular purpose are disclaimed"
+    ),
+    "isc-grant": (
+        "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "isc-grant-and": (
+        "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted "
+        "provided that the above copyright notice and this permission notice appear in all copies"
+    ),
+    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "unlicense": "this is free and unencumbered software released into the public domain",
+    "unlicense-grant": (
+        "anyone is free to copy modify publish use compile sell or distribute this software either in source code form or as a "
+        "compiled binary for any purpose commercial or non commercial and by any means"
+    ),
+    "cc0-waived": "to the extent possible under law * has waived all copyright and related or neighboring rights to *",
+    "cc0-dedicated": (
+        "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide"
+    ),
+    "cc0-licensed": "licensed under cc0 1 0",
+    **GNU_NOTICES,
+    **{f"cc-{k}-4": f"licensed under cc {k.replace('-', ' ')} 4 0" for k in CREATIVE_COMMONS},
+    **{
+        f"cc-{k}-4-long": f"this work is licensed under a creative commons {name} 4 0 international license"
+        for k, name in CREATIVE_COMMONS.items()
+    },
 }
 
 # Ordered rules: the licence that each run of identifiers makes.
@@ -50,15 +123,25 @@ RULES = (
     ("Apache-2.0", ("licensed-apache-2-long", "apache-2-compliance")),
     ("Apache-2.0", ("licensed-apache-2",)),
     ("GPL-3.0", ("gpl-3-work",)),
-    ("GPL-3.0-or-later", ("gpl-redistribute",)),
     ("CC-BY-4.0", ("cc-by-4",)),
     ("CC-BY-4.0", ("cc-by-4-long",)),
-    ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
-    ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
+    ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-disclaimer")),
+    ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names", "bsd-disclaimer")),
+    ("BSD-4-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising", "bsd-names", "bsd-disclaimer")),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc-grant-and",)),
+    ("MPL-2.0", ("mpl-2",)),
+    ("Unlicense", ("unlicense", "unlicense-grant")),
+    ("CC0-1.0", ("cc0-waived",)),
+    ("CC0-1.0", ("cc0-dedicated",)),
+    ("CC0-1.0", ("cc0-licensed",)),
+    *((notice.rpartition("-")[0], (notice,)) for notice in GNU_NOTICES),
+    *((f"CC-{k.upper()}-4.0", (f"cc-{k}-4{form}",)) for k in CREATIVE_COMMONS for form in ("", "-long")),
 )
 
-# Every known sentence has one of these words, so other texts need no look at their sentences.
-MARKS = ("licensed", "license", "permission", "copyright")
+# Every known sentence has one of these, so texts without them need no closer look.
+MARKS = ("licensed", "license", "permission", "copyright", "public domain", "redistribut", "warranties", "advertising", "free to copy")
+NAME_WORDS = 12
 
 
 def _normal(text: Column) -> Column:
@@ -71,12 +154,18 @@ def _normal(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(F.lower(ended), r"[^\p{L}\p{N}|]+", " "), r" ?\|[ |]*", "|")
 
 
+def _pattern(sentence: str) -> str:
+    """A known sentence as a regular expression over normalised text."""
+    name = f"[^ |]+(?:[ |][^ |]+){{0,{NAME_WORDS - 1}}}?"
+    return "[ |]".join(name if word == "*" else word for word in sentence.split())
+
+
 def licence_sentences(text: Column, known: dict[str, str]) -> Column:
     """Identifiers of the known sentences in a text, in order.
 
     A known sentence begins and ends where sentences may end. Inside it such places don't count,
     so that it is found however its lines are broken and its clauses joined."""
-    patterns = {name: sentence.replace(" ", "[ |]") for name, sentence in known.items()}
+    patterns = {name: _pattern(sentence) for name, sentence in known.items()}
     any_known = rf"(?<![^|])(?:{'|'.join(sorted(patterns.values(), key=len))})(?![^|])"
     found = F.regexp_extract_all(F.btrim(_normal(text)), F.lit(any_known), F.lit(0))
     identifier = lambda s: F.coalesce(*(F.when(s.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in patterns.items()))

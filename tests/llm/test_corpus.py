@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from orderlake.llm.embeddings import similar_vectors
-from orderlake.llm.licences import scan_licences
+from orderlake.llm.licences import MARKS, RULES, SENTENCES, scan_licences
 from orderlake.llm.mixing import mix
 from orderlake.llm.packing import pack_documents, plan_rows
 from orderlake.llm.quality import choose_cutoffs, judge, with_measures
@@ -257,6 +257,78 @@ it under the terms of the GNU General Public License as published by
 the Free Software Foundation, either version 3 of the License, or
 (at your option) any later version.
 """
+BSD_START = """\
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+"""
+BSD_NAMES = """\
+3. Neither the name of Writers Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+"""
+BSD_END = """\
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER BE LIABLE FOR ANY DAMAGES.
+"""
+GNU_NOTICE = """\
+This {} is free software; you can redistribute it and/or
+modify it under the terms of the GNU {} Public
+License as published by the Free Software Foundation; either
+version {} of the License, or (at your option) any later version.
+"""
+NOTICES = {
+    "BSD-2-Clause": BSD_START + BSD_END,
+    "BSD-3-Clause": BSD_START + BSD_NAMES + BSD_END,
+    "BSD-4-Clause": BSD_START
+    + "3. All advertising materials mentioning features or use of this software\n   must display the following acknowledgement:\n"
+    + "   This product includes software developed by Writers Inc.\n\n"
+    + BSD_NAMES.replace("3.", "4.")
+    + BSD_END,
+    "ISC": """\
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+""",
+    "MPL-2.0": """\
+This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.
+""",
+    "GPL-2.0-or-later": GNU_NOTICE.format("program", "General", "2"),
+    "GPL-2.0-only": """\
+This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU General Public License version 2 as
+published by the Free Software Foundation.
+""",
+    "LGPL-2.0-or-later": GNU_NOTICE.format("library", "Library General", "2"),
+    "LGPL-2.1-or-later": GNU_NOTICE.format("library", "Lesser General", "2.1"),
+    "LGPL-3.0-or-later": GNU_NOTICE.format("library", "Lesser General", "3"),
+    "AGPL-3.0-or-later": GNU_NOTICE.format("program", "Affero General", "3"),
+    "Unlicense": """\
+This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software, either in source code form or as a compiled
+binary, for any purpose, commercial or non-commercial, and by any
+means.
+""",
+    "CC0-1.0": """\
+To the extent possible under law, A. Writer has waived all copyright and
+related or neighboring rights to Some Work. This work is published from: Norway.
+""",
+    "CC-BY-SA-4.0": "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.\n",
+}
 
 
 def licences_of(spark, texts):
@@ -275,3 +347,13 @@ def licences_of(spark, texts):
 def test_standard_notices_in_any_layout(spark):
     found = licences_of(spark, {"Apache-2.0": APACHE_2_NOTICE, "GPL-3.0-or-later": GPL_3_NOTICE})
     assert len(found) == 8 and found == {key: [key[0]] for key in found}
+
+
+def test_notices_of_common_licences(spark):
+    found = licences_of(spark, NOTICES)
+    assert len(found) == 4 * len(NOTICES) and found == {key: [key[0]] for key in found}
+
+
+def test_every_licence_sentence_has_a_mark():
+    assert [s for s in SENTENCES.values() if not any(mark in s for mark in MARKS)] == []
+    assert {part for _, parts in RULES for part in parts} == SENTENCES.keys()
