@@ -1,26 +1,19 @@
 """Scoring documents with a word-pair language model learnt from the corpus.
 
-Word counts are exact: they are summed across the corpus and returned to each block of
-documents (see :mod:`orderlake.llm.exchange`). Counts of word pairs are far more, so
-their logarithms go into a Bloom filter that every worker holds. A pair's probability is its
-share after the first word, mixed with the second word's own; pairs seen once have
-level 0 and are left to the word counts.
-
-The filter has a fixed upper size. When a corpus has more repeated pairs than fit, the
-lowest levels are left out, and pairs below the first level kept count like
-pairs seen once.
+Counts of words and of word pairs are exact at any size: they are summed across the corpus and
+returned to each block of documents (see :mod:`orderlake.llm.exchange`), so no machine
+holds the model. A pair's probability is its share after the first word, mixed with the
+second word's own.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.core.broadcast import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.llm.exchange import (
@@ -34,17 +27,14 @@ from orderlake.llm.exchange import (
     unpacked_keys,
     with_blocks,
 )
-from orderlake.llm.ngram_filter import CountFilter, level_filter, quantised
-from orderlake.llm.store import stored
 from orderlake.llm.text import small_batches, word_codes, words_of
 from orderlake.sources.tables import read_table
 
 FOLDS = 5
 HELD_OUT_FOLD = 1
 PAIR_WEIGHT = 0.2
-WORD_BYTES = 8
-PAIR_BYTES = 6
-MAX_FILTER_BYTES = 128_000_000
+# A bucket holds about a million keys at any size of corpus; two share 6 bytes in fewer than 1 of 100 buckets.
+KEY_BYTES = 6
 BATCH_TOKENS = 4_000_000
 END = word_codes([b""])[0]
 
@@ -75,22 +65,18 @@ def _pairs(codes: np.ndarray) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
-def _send_pairs(bits: int):
-    """Word pairs and words of the training documents, bucket by bucket."""
+def _send_words(bits: int):
+    """Distinct words and number of tokens of the training documents, bucket by bucket."""
 
     def pack(held: list[np.ndarray]) -> pa.RecordBatch:
-        codes = np.concatenate(held)
-        keys, counts = np.unique(_pairs(codes), return_counts=True)
-        pairs, words = dict(bucket_parts(keys, bits)), np.unique(codes)
-        word_parts, nothing = dict(bucket_parts(words, bits)), slice(0, 0)
-        buckets = sorted(pairs.keys() | word_parts.keys())
+        words, counts = np.unique(np.concatenate(held), return_counts=True)
+        parts = bucket_parts(words, bits)
         columns = [
-            pa.array(buckets, pa.int32()),
-            pa.array([packed_keys(keys[pairs.get(b, nothing)], PAIR_BYTES) for b in buckets], pa.binary()),
-            pa.array([counts[pairs.get(b, nothing)].astype("<u4").tobytes() for b in buckets], pa.binary()),
-            pa.array([packed_keys(words[word_parts.get(b, nothing)], WORD_BYTES) for b in buckets], pa.binary()),
+            pa.array([b for b, _ in parts], pa.int32()),
+            pa.array([packed_keys(words[p], KEY_BYTES) for _, p in parts], pa.binary()),
+            pa.array([int(counts[p].sum()) for _, p in parts], pa.int64()),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["bucket", "keys", "counts", "words"])
+        return pa.RecordBatch.from_arrays(columns, ["bucket", "words", "tokens"])
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -108,83 +94,59 @@ def _send_pairs(bits: int):
 
 
 def _summarise_bucket(table: pa.Table) -> pa.Table:
-    """A Bloom filter for each level that a bucket's summed pair counts
-    reach, and at level 0 the bucket's distinct words and its pairs in all."""
-    keys, place = np.unique(unpacked_keys(table["keys"].to_pylist(), PAIR_BYTES), return_inverse=True)
-    counts = np.bincount(place, np.frombuffer(b"".join(table["counts"].to_pylist()), "<u4"), len(keys))
-    levels = quantised(counts)
-    words = len(np.unique(unpacked_keys(table["words"].to_pylist(), WORD_BYTES)))
-    found = [(0, None, words, int(counts.sum()))]
-    for level in range(1, int(levels.max(initial=0)) + 1):
-        found.append((level, level_filter(keys[levels >= level], level), 0, 0))
-    types = (pa.int32(), pa.binary(), pa.int64(), pa.int64())
-    columns = [pa.array(c, t) for c, t in zip(zip(*found), types)]
-    bucket = pa.array([table["bucket"][0].as_py()] * len(found), pa.int32())
-    return pa.table([bucket, *columns], ["bucket", "level", "bits", "words", "tokens"])
-
-
-@dataclass
-class PairModel:
-    """Training tokens and distinct words, and the filter of pair counts."""
-
-    tokens: int
-    words: int
-    pairs: CountFilter
-
-
-def learn(documents: DataFrame, total_bytes: int) -> PairModel:
-    """The model of the training documents, its filter at most MAX_FILTER_BYTES."""
-    bits = bucket_bits(total_bytes)
-    pairs = documents.mapInArrow(_send_pairs(bits), "bucket int, keys binary, counts binary, words binary")
-    schema = "bucket int, level int, bits binary, words long, tokens long"
-    buckets = stored(pairs.groupBy("bucket").applyInArrow(_summarise_bucket, schema), "pair-counts")
+    """A bucket's tokens and distinct words."""
+    words = len(np.unique(unpacked_keys(table["words"].to_pylist(), KEY_BYTES)))
+    return pa.table([pa.array([sum(table["tokens"].to_pylist())], pa.int64()), pa.array([words], pa.int64())], ["tokens", "words"])
+
+
+def training_size(documents: DataFrame, bits: int) -> tuple[int, int]:
+    """Tokens and distinct words of the training documents."""
+    sent = documents.mapInArrow(_send_words(bits), "bucket int, words binary, tokens long")
+    buckets = sent.groupBy("bucket").applyInArrow(_summarise_bucket, "tokens long, words long")
     tokens, words = buckets.agg(F.sum("tokens"), F.sum("words")).first()
-    filters = buckets.where("level > 0").select("bucket", "level", "bits")
-    sizes = filters.groupBy("level").agg(F.sum(F.octet_length("bits")).alias("bytes"))
-    above = Window.partitionBy(F.lit(0)).orderBy(F.desc("level"))
-    fitting = sizes.withColumn("bytes", F.sum("bytes").over(above)).where(F.col("bytes") <= MAX_FILTER_BYTES)
-    lowest = fitting.agg(F.min("level")).first()[0]
-    kept = [] if lowest is None else filters.where(F.col("level") >= lowest).collect()
-    return PairModel(tokens or 0, words or 0, CountFilter([(r[0], r[1], bytes(r[2])) for r in kept], bits, PAIR_BYTES))
+    return tokens or 0, words or 0
 
 
-def _send_words(bits: int):
-    """A block's distinct words with their counts in its training documents."""
+def _send_counts(bits: int):
+    """A block's distinct words, then its distinct pairs, with their counts in its training documents.
+
+    Buckets of pairs are numbered after those of words."""
 
     def send(key: tuple, table: pa.Table) -> pa.Table:
         codes, ends = _tokens(table["text"].to_pylist())
-        keys, place = np.unique(codes, return_inverse=True)
         training = np.repeat(~held_out(table["doc_id"].to_pylist()), np.diff(ends, prepend=0))
-        counts = np.bincount(place[training], minlength=len(keys)).astype("<u4")
-        parts = bucket_parts(keys, bits)
-        columns = [
-            pa.array([key[0].as_py()] * len(parts), pa.int64()),
-            pa.array([b for b, _ in parts], pa.int32()),
-            pa.array([packed_keys(keys[p], WORD_BYTES) for _, p in parts], pa.binary()),
-            pa.array([counts[p].tobytes() for _, p in parts], pa.binary()),
-        ]
+        buckets, sent, sums = [], [], []
+        for first, tokens in ((0, codes), (1 << bits, _pairs(codes))):
+            keys, place = np.unique(tokens, return_inverse=True)
+            counts = np.bincount(place[training], minlength=len(keys)).astype("<u4")
+            for bucket, part in bucket_parts(keys, bits):
+                buckets.append(first + bucket)
+                sent.append(packed_keys(keys[part], KEY_BYTES))
+                sums.append(counts[part].tobytes())
+        blocks = pa.array([key[0].as_py()] * len(buckets), pa.int64())
+        columns = [blocks, pa.array(buckets, pa.int32()), pa.array(sent, pa.binary()), pa.array(sums, pa.binary())]
         return pa.table(columns, ["block", "bucket", "keys", "counts"])
 
     return send
 
 
-def _score(model: Broadcast[PairModel]):
+def _score(train_tokens: int, train_words: int):
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         codes, ends = _tokens(table["text"].to_pylist())
-        _, place = np.unique(codes, return_inverse=True)
-        seen = answers_in_order(replies, np.int64)[place]
+        words, place = np.unique(codes, return_inverse=True)
+        _, pair_place = np.unique(_pairs(codes), return_inverse=True)
+        answers = answers_in_order(replies, np.int64)
+        seen, together = answers[: len(words)][place], answers[len(words) :][pair_place]
         before = np.concatenate([[0], seen[:-1]])
         before[0] = seen[ends[0] - 1]  # the first token follows an end, like that of any text
-        learnt = model.value
-        alone = (seen + 0.5) / (learnt.tokens + 0.5 * (learnt.words + 1))
-        together = np.minimum(learnt.pairs.least_counts(_pairs(codes)), np.minimum(seen, before))
+        alone = (seen + 0.5) / (train_tokens + 0.5 * (train_words + 1))
         mixed = PAIR_WEIGHT * together / np.maximum(before, 1) + (1 - PAIR_WEIGHT) * alone
-        chance = np.where(before > 1, mixed, alone)
+        chance = np.where(before > 0, mixed, alone)
         starts = ends - np.diff(ends, prepend=0)
         per_text = lambda values: pa.array(np.add.reduceat(values, starts))
         out = pa.array(held_out(table["doc_id"].to_pylist()))
         columns = [table["doc_id"], out, pa.array(ends - starts), per_text((seen > 0).astype(np.int64))]
-        columns += [pa.array(np.full(len(ends), learnt.tokens)), per_text(np.log10(alone)), per_text(np.log10(chance))]
+        columns += [pa.array(np.full(len(ends), train_tokens)), per_text(np.log10(alone)), per_text(np.log10(chance))]
         return pa.table(columns, ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     return score
@@ -200,14 +162,15 @@ def score_documents(documents: DataFrame) -> DataFrame:
     scored each. Null ids count as the text "None" in the choice of fold. An empty table gives no rows."""
     documents = documents.select(F.col("doc_id").cast("long"), "text")
     total = corpus_bytes(documents)
-    model = documents.sparkSession.sparkContext.broadcast(learn(documents, total))
+    bits = bucket_bits(total)
+    tokens, words = training_size(documents, bits)
     blocks = with_blocks(documents, total)
-    sent = blocks.groupBy("block").applyInArrow(_send_words(bucket_bits(total)), SENT)
-    replies = reply_to_blocks(sent, WORD_BYTES, lambda _, sums: sums)
+    sent = blocks.groupBy("block").applyInArrow(_send_counts(bits), SENT)
+    replies = reply_to_blocks(sent, KEY_BYTES, lambda _, sums: sums)
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
-    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_score(model), schema)
+    return blocks.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(_score(tokens, words), schema)
 
 
 def score_documents_job(spark: SparkSession, tables_dir: str) -> DataFrame:

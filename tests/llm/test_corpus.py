@@ -104,6 +104,7 @@ def test_scores(documents, texts):
     tokens = {i: [w.lower() for w in words(t)] + [b""] for i, t in texts.items()}
     held_out = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in texts}
     counts = Counter(w for i, t in tokens.items() if not held_out[i] for w in t)
+    pairs = Counter(p for i, t in tokens.items() if not held_out[i] for p in zip([b"", *t], t))
     total = sum(counts.values())
     rows = score_documents(documents).collect()
     assert len(rows) == len(texts)
@@ -111,6 +112,11 @@ def test_scores(documents, texts):
         text = tokens[row.doc_id]
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in text)
         assert row.base_score == pytest.approx(base)
+        score = 0
+        for before, word in zip([b"", *text], text):
+            alone = (counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))
+            score += math.log10(0.2 * pairs[before, word] / counts[before] + 0.8 * alone if counts[before] else alone)
+        assert row.score == pytest.approx(score)
         assert (row.held_out, row.n_tokens, row.train_tokens) == (held_out[row.doc_id], len(text), total)
         assert row.n_known == sum(w in counts for w in text)
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
