@@ -8,7 +8,9 @@ anywhere else, in another document or in the same one. Suffix automata find thes
    can't be repeated and goes no further.
 2. The rest is cut into passages that share an anchor, the smallest hash of ANCHOR_WORDS
    words in a window. Equal windows have equal anchors, so their passages meet in
-   one shard. Neighbouring passages overlap by less than a window.
+   one shard. Neighbouring passages overlap by less than a window. Where a common line stands
+   beside many different texts, its anchor would gather them all: windows of such anchors
+   take the smallest hash of more words instead, in the end that of the whole window.
 3. A shard builds a suffix automaton of each anchor's passages, word by word, and streams the
    passages through it. Where the longest run found twice or more has ``min_words`` words, the
    window that ends there is repeated. The shard tells the blocks the keys of these windows.
@@ -21,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +41,15 @@ from orderlake.llm.exchange import (
     with_blocks,
 )
 from orderlake.llm.suffix_automaton import SuffixAutomaton
-from orderlake.llm.text import word_codes, words_of
+from orderlake.llm.text import small_batches, word_codes, words_of
 from orderlake.sources.tables import read_table
 
 MIN_WORDS = 35
 ANCHOR_WORDS = 12
+LONG_ANCHOR_WORDS = 24
+# Different windows that one anchor may have, estimated from one of SAMPLED documents.
+ANCHOR_WINDOWS = 50_000
+SAMPLED = 256
 SHARD_BYTES = 4_000_000
 # With the bucket's bits, few unique windows share a fingerprint; the automata sort these out.
 KEY_BYTES = 4
@@ -67,9 +74,9 @@ def window_keys(codes: np.ndarray, size: int) -> np.ndarray:
     return keys ^ (keys >> np.uint64(32))
 
 
-def window_anchors(codes: np.ndarray, size: int) -> np.ndarray:
-    """Per window of ``size`` codes, the smallest fingerprint of ANCHOR_WORDS codes in it."""
-    anchor = min(ANCHOR_WORDS, size)
+def window_anchors(codes: np.ndarray, size: int, words: int = ANCHOR_WORDS) -> np.ndarray:
+    """Per window of ``size`` codes, the smallest fingerprint of ``words`` codes in it."""
+    anchor = min(words, size)
     smallest, span, wanted = window_keys(codes, anchor), 1, size - anchor + 1
     while span < wanted:
         step = min(span, wanted - span)
@@ -78,6 +85,38 @@ def window_anchors(codes: np.ndarray, size: int) -> np.ndarray:
     return smallest
 
 
+def split_anchors(codes: np.ndarray, size: int, crowded: np.ndarray) -> np.ndarray:
+    """Anchors of all windows, taken from more words where fewer give a crowded one.
+
+    They depend on the window's words alone, so equal windows still have equal anchors."""
+    anchors = window_anchors(codes, size)
+    for words in (LONG_ANCHOR_WORDS, size):
+        full = np.isin(anchors, crowded)
+        if not full.any():
+            break
+        anchors = np.where(full, window_anchors(codes, size, words), anchors)
+    return anchors
+
+
+def crowded_anchors(documents: DataFrame, size: int, most: int = ANCHOR_WINDOWS, sampled: int = SAMPLED) -> np.ndarray:
+    """Anchors, short and long, with more than about ``most`` different windows.
+
+    The sample only decides how windows are dealt out, not which are found."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            _, codes, keys, _ = _windows(batch["text"].to_pylist(), size)
+            for words in (ANCHOR_WORDS, LONG_ANCHOR_WORDS):
+                anchors = np.concatenate([np.empty(0, np.uint64), *(window_anchors(c, size, words) for c in codes if len(c) >= size)])
+                columns = [pa.array(anchors.view(np.int64)), pa.array(keys.view(np.int64))]
+                yield pa.RecordBatch.from_arrays(columns, ["anchor", "window"])
+
+    sample = documents.select("text").where(F.pmod(F.xxhash64("text"), F.lit(sampled)) == 0)
+    windows = sample.mapInArrow(send, "anchor long, window long").distinct()
+    found = windows.groupBy("anchor").count().where(F.col("count") > most / sampled).select("anchor").collect()
+    return np.array([r.anchor for r in found], np.int64).view(np.uint64)
+
+
 def _windows(texts: list[str | None], size: int) -> tuple[list[list[bytes]], list[np.ndarray], np.ndarray, np.ndarray]:
     """Words and word codes per text, keys of all their windows, and where each text's windows start."""
     words = [words_of(t) for t in texts]
@@ -99,7 +138,7 @@ def _send_windows(size: int, bits: int):
     return send
 
 
-def _send_passages(size: int, shards: int):
+def _send_passages(size: int, shards: int, crowded: np.ndarray):
     """Each distinct passage of a block's windows that may be repeated, to its anchor's shard."""
 
     def send(key: tuple, table: pa.Table, replies: pa.Table) -> pa.Table:
@@ -111,7 +150,7 @@ def _send_passages(size: int, shards: int):
             candidate = candidates[a:b]
             if not candidate.any():
                 continue
-            anchors = window_anchors(code, size)
+            anchors = split_anchors(code, size, crowded)
             cuts = np.flatnonzero((anchors[1:] != anchors[:-1]) | (candidate[1:] != candidate[:-1])) + 1
             first = np.concatenate([[0], cuts])
             last = np.concatenate([cuts, [len(candidate)]])
@@ -205,7 +244,7 @@ def remove_repeated_passages(documents: DataFrame, min_words: int = MIN_WORDS) -
         blocks.groupBy("block")
         .cogroup(replies.groupBy("block"))
         .applyInArrow(
-            _send_passages(min_words, max(1, total // SHARD_BYTES)),
+            _send_passages(min_words, max(1, total // SHARD_BYTES), crowded_anchors(documents, min_words)),
             "block long, shard int, anchor long, passage binary, times long",
         )
     )

@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+from orderlake.llm import substring
 from orderlake.llm.embeddings import similar_vectors
 from orderlake.llm.licences import MARKS, RULES, SENTENCES, scan_licences
 from orderlake.llm.mixing import mix
@@ -23,6 +24,7 @@ from orderlake.llm.sharding import shard_documents
 from orderlake.llm.simhash import near_duplicates
 from orderlake.llm.substring import remove_repeated_passages
 from orderlake.llm.suffix_automaton import SuffixAutomaton
+from orderlake.llm.text import word_codes
 from orderlake.llm.token_rows import best_fit_decreasing, token_rows
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string"
@@ -72,6 +74,20 @@ def test_repeated_passages(documents, texts):
         assert (row.n_words, row.n_removed, row.kept_sha256) == (len(text), len(drop), hashlib.sha256(kept).hexdigest())
 
 
+def test_a_common_line_beside_many_texts_is_dealt_out(spark, monkeypatch):
+    """Made-up texts, each there twice, all with one line of 30 words."""
+    line = " ".join(f"h{i}" for i in range(30))
+    texts = [f"{line} " + " ".join(f"t{n}x{i}" for i in range(40)) for n in range(200)]
+    documents = spark.createDataFrame([(i, t + f" end{i}") for i, t in enumerate(texts * 2)], "doc_id long, text string")
+    crowded = substring.crowded_anchors(documents, 35, 100, 1)
+    codes = [word_codes(words(t)) for t in texts]
+    windows = lambda crowded: Counter(a for c in codes for a in substring.split_anchors(c, 35, crowded).tolist())
+    assert max(windows(crowded[:0]).values()) > 1000
+    assert max(windows(crowded).values()) <= 100  # the most that was asked for
+    monkeypatch.setattr(substring, "crowded_anchors", lambda *_: crowded)
+    assert {(r.n_words, r.n_removed) for r in remove_repeated_passages(documents).collect()} == {(71, 70)}
+
+
 def test_automaton_finds_the_longest_repeated_runs():
     """Made-up letters stand for words; one passage is there twice."""
     passages = {"abcabcabd": 1, "bcabx": 1, "xyzxy": 2, "aaaaa": 1}
