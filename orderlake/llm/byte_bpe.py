@@ -35,13 +35,12 @@ SPLIT_PATTERN = (
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORDS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 MAX_STATES = 200_000
-MAX_CACHED_WORDS = 500_000
+MAX_CACHED_WORDS = 300_000
 MAX_CACHED_WORD = 64
 IDS_PER_CHUNK = 65_536
 
 NEVER = 1 << 62
 
-Way = tuple[tuple[int, ...], bytes]
 Edge = tuple[bytes, int]
 
 
@@ -51,33 +50,27 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class State:
-    """What is still open after some bytes: the last settled token, the tokens that follow it if
-    the match ends here, and for every possible start of the next token the tokens
-    before it and its bytes so far."""
-
-    __slots__ = ("last", "next", "rest", "ways")
-
-    def __init__(self, last: int, rest: tuple[int, ...], ways: tuple[Way, ...]) -> None:
-        self.last, self.rest, self.ways = last, rest, ways
-        self.next: dict[int, tuple[State, tuple[int, ...]]] = {}
-
-
 class Transducer:
     """Encodes single matches of the split pattern.
 
-    At most ``MAX_STATES`` states are held; beyond that all are made anew when needed."""
+    A state is what is still open after some bytes: the tokens settled by the last byte, the last
+    token settled so far, the tokens that follow if the match ends here, and for every
+    possible start of the next token the tokens before it and its bytes so far. At most about
+    ``MAX_STATES`` states are held; beyond that all are made anew when needed."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self.beginnings = {token[:n] for token in ranks for n in range(1, len(token))}
+        # For all tokens and their beginnings: whether more bytes can follow, and the rank if it is a token.
+        self._parts = {token[:n]: (True, None) for token in ranks for n in range(1, len(token))}
+        self._parts |= {token: (token in self._parts, rank) for token, rank in ranks.items()}
         self._edges: dict[int, tuple[list[Edge], list[Edge]]] = {}
         self._forget()
 
     def _forget(self) -> None:
-        self.start = State(-1, (), (((), b""),))
-        self._states: dict[tuple, State] = {}
+        start = (), -1, ()
+        self._states, self._numbers = [start], {start: 0}
+        self._next: dict[int, int] = {}
         self._follows: dict[int, bool] = {}
 
     def edges(self, token: int) -> tuple[list[Edge], list[Edge]]:
@@ -122,27 +115,29 @@ class Transducer:
             else:
                 start, start_absorbed = next(starts)
 
-    def step(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """The state after one more byte, and the tokens settled by it."""
-        ways, whole, read = [], None, bytes((byte,))
-        for tokens, part in state.ways:
+    def step(self, number: int, byte: int) -> int:
+        """The number of the state that follows state ``number`` after one more byte."""
+        _, last, rest, *open_ways = self._states[number]
+        ways, whole, parts, read = [], None, self._parts, bytes((byte,))
+        for tokens, part in (*open_ways, (rest, b"")):
             part += read
-            if part in self.beginnings:
-                ways.append((tokens, part))
-            if whole is None and (token := self.ranks.get(part)) is not None:
-                if self.follows(tokens[-1] if tokens else state.last, token):
+            if part in parts:
+                goes_on, token = parts[part]
+                if goes_on:
+                    ways.append((tokens, part))
+                if whole is None and token is not None and self.follows(tokens[-1] if tokens else last, token):
                     whole = *tokens, token  # the bytes so far have one encoding, so no other way ends here
         settled = whole
         for tokens, _ in ways:
             while tokens[: len(settled)] != settled:
                 settled = settled[:-1]
         if settled:
-            ways = [(tokens[len(settled) :], part) for tokens, part in ways]
-        last, rest = settled[-1] if settled else state.last, whole[len(settled) :]
-        key = last, rest, *ways
-        if key not in self._states:
-            self._states[key] = State(last, rest, (*ways, (rest, b"")))
-        state.next[byte] = found = self._states[key], settled
+            last, ways = settled[-1], [(tokens[len(settled) :], part) for tokens, part in ways]
+        state = settled, last, whole[len(settled) :], *ways
+        found = self._numbers.setdefault(state, len(self._states))
+        if found == len(self._states):
+            self._states.append(state)
+        self._next[number << 8 | byte] = found
         return found
 
     def encode(self, piece: bytes) -> list[int]:
@@ -152,12 +147,12 @@ class Transducer:
             return [whole]
         if len(self._states) > MAX_STATES:
             self._forget()
-        state, ids = self.start, []
+        number, ids = 0, []
         for byte in piece:
-            state, settled = state.next.get(byte) or self.step(state, byte)
-            if settled:
-                ids.extend(settled)
-        return [*ids, *state.rest]
+            following = self._next.get(number << 8 | byte)
+            number = self.step(number, byte) if following is None else following
+            ids += self._states[number][0]
+        return [*ids, *self._states[number][2]]
 
 
 class _Words(dict):
@@ -177,8 +172,8 @@ class _Words(dict):
         return ids
 
 
-class ByteTokenizer:
-    """Encodes whole texts to packed ids (little-endian, 32 bits each), and decodes them."""
+class Encoder:
+    """Encodes whole texts to packed ids: little-endian, 32 bits each."""
 
     def __init__(self, path: str) -> None:
         self.transducer = Transducer(read_ranks(path))
@@ -187,6 +182,13 @@ class ByteTokenizer:
     def encode(self, text: str) -> bytes:
         return b"".join(map(self._words.__getitem__, WORDS.findall(text)))
 
+
+class Decoder:
+    """Decodes packed ids while they come in."""
+
+    def __init__(self, path: str) -> None:
+        self._tokens = {rank: token for token, rank in read_ranks(path).items()}
+
     def decode(self, chunks: Iterable[bytes]) -> Iterator[str]:
         """Text of packed ids, chunk by chunk.
 
@@ -194,14 +196,20 @@ class ByteTokenizer:
         bytes back until the last one comes; bytes that form no character become U+FFFD."""
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
         for chunk in chunks:
-            yield decoder.decode(b"".join(map(self.transducer.tokens.__getitem__, np.frombuffer(chunk, "<u4").tolist())))
+            yield decoder.decode(b"".join(map(self._tokens.__getitem__, np.frombuffer(chunk, "<u4").tolist())))
         yield decoder.decode(b"", final=True)
 
 
 @lru_cache(maxsize=2)
-def byte_tokenizer(path: str) -> ByteTokenizer:
-    """The tokenizer of a rank file, one per Python worker."""
-    return ByteTokenizer(path)
+def encoder(path: str) -> Encoder:
+    """The encoder of a rank file, one per Python worker."""
+    return Encoder(path)
+
+
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    """The decoder of a rank file, one per Python worker."""
+    return Decoder(path)
 
 
 def _with_column(rows: DataFrame, source: str, name: str, kind: str, convert: Callable[[str | bytes], str | bytes]) -> DataFrame:
@@ -210,7 +218,7 @@ def _with_column(rows: DataFrame, source: str, name: str, kind: str, convert: Ca
     types = {"string": pa.string(), "binary": pa.binary()}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches, 16_000_000):
+        for batch in small_batches(batches):
             made = pa.array(map(convert, batch.column(source).to_pylist()), types[kind])
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in others), made], [*others, name])
 
@@ -223,7 +231,7 @@ def encode_documents(documents: DataFrame, ranks_path: str) -> DataFrame:
     Null and empty texts have no ids. Repeated rows are encoded each, null doc_ids
     stay null, and other columns of ``documents`` are left out."""
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return _with_column(texts, "text", "ids", "binary", lambda text: byte_tokenizer(ranks_path).encode(text))
+    return _with_column(texts, "text", "ids", "binary", lambda text: encoder(ranks_path).encode(text))
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -231,7 +239,7 @@ def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decoded(ids: bytes) -> str:
         chunks = (ids[at : at + 4 * IDS_PER_CHUNK] for at in range(0, len(ids), 4 * IDS_PER_CHUNK))
-        return "".join(byte_tokenizer(ranks_path).decode(chunks))
+        return "".join(decoder(ranks_path).decode(chunks))
 
     return _with_column(encoded, "ids", "text", "string", decoded)
 

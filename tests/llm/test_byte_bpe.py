@@ -7,7 +7,7 @@ import pytest
 import tiktoken
 
 from orderlake.llm import byte_bpe
-from orderlake.llm.byte_bpe import byte_tokenizer, decode_documents, default_ranks, encode_documents, read_ranks
+from orderlake.llm.byte_bpe import decode_documents, decoder, default_ranks, encode_documents, encoder, read_ranks
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SIGNS = ["a", "b", "ing", " ", "  ", "\n", "\t", "\x1c", "\x85", " ", "'s", "'", "!", "=" * 40, "7", "é", "ß", "的", "ا", "😀", "é"]
@@ -25,14 +25,14 @@ def random_texts(number):
 
 
 def test_ids_are_those_of_the_library(library):
-    tokenizer = byte_tokenizer(default_ranks())
+    tokenizer = encoder(default_ranks())
     for text in ["", "a" * 5000, " " * 3000 + "x", "<|endoftext|>", *random_texts(4000)]:
         assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == library.encode_ordinary(text), text[:80]
 
 
 def test_single_matches_of_any_bytes(library):
     """Rows of random tokens, cut characters included, read without the split pattern."""
-    transducer, draw = byte_tokenizer(default_ranks()).transducer, random.Random(5)
+    transducer, draw = encoder(default_ranks()).transducer, random.Random(5)
     tokens = sorted(transducer.ranks)
     for _ in range(4000):
         piece = b"".join(draw.choices(tokens, k=draw.randint(1, 6)))
@@ -42,20 +42,20 @@ def test_single_matches_of_any_bytes(library):
 def test_states_and_words_made_anew_give_the_same_ids(monkeypatch, library):
     monkeypatch.setattr(byte_bpe, "MAX_STATES", 50)
     monkeypatch.setattr(byte_bpe, "MAX_CACHED_WORDS", 5)
-    tokenizer = byte_bpe.ByteTokenizer(default_ranks())
+    tokenizer = byte_bpe.Encoder(default_ranks())
     for text in random_texts(300):
         assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == library.encode_ordinary(text)
 
 
 def test_decoding_holds_back_cut_characters():
-    tokenizer = byte_tokenizer(default_ranks())
+    ranks = read_ranks(default_ranks())
     text = "naïve 😀的 text" * 3
-    ids = tokenizer.encode(text)
+    ids = encoder(default_ranks()).encode(text)
     for ids_per_chunk in (1, 2, 5):
         chunks = [ids[i : i + 4 * ids_per_chunk] for i in range(0, len(ids), 4 * ids_per_chunk)]
-        assert "".join(tokenizer.decode(chunks)) == text
-    broken = np.array([tokenizer.transducer.ranks[b"\xe7"], tokenizer.transducer.ranks[b"a"]], "<u4").tobytes()
-    assert "".join(tokenizer.decode([broken])) == "�a"
+        assert "".join(decoder(default_ranks()).decode(chunks)) == text
+    broken = np.array([ranks[b"\xe7"], ranks[b"a"]], "<u4").tobytes()
+    assert "".join(decoder(default_ranks()).decode([broken])) == "�a"
 
 
 def test_documents_round_trip(spark, library):
