@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -94,3 +95,33 @@ ZONES = ("landing", "raw", "validated", "curated")
 
 # Dataset names in the validated and curated zones.
 VALIDATED_DATASETS = ("orders", "customer_summary", "category_summary")
+
+# Columns of each dataset as published: those it was partitioned by come last.
+CURATED_SCHEMAS = {
+    "orders": StructType(
+        TYPED_ORDER_SCHEMA.fields
+        + [
+            StructField("revenue", DoubleType(), True),
+            StructField("order_year", IntegerType(), True),
+            StructField("order_month", StringType(), True),
+        ]
+    ),
+    "customer_summary": StructType(
+        [
+            StructField("customer_id", StringType(), True),
+            StructField("total_revenue", DoubleType(), True),
+            StructField("order_count", LongType(), True),
+            StructField("total_quantity", LongType(), True),
+            StructField("order_month", StringType(), True),
+        ]
+    ),
+    "category_summary": StructType(
+        [
+            StructField("category", StringType(), True),
+            StructField("total_revenue", DoubleType(), True),
+            StructField("order_count", LongType(), True),
+            StructField("avg_unit_price", DoubleType(), True),
+            StructField("order_month", StringType(), True),
+        ]
+    ),
+}

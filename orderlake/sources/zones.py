@@ -61,10 +61,27 @@ def read_zone_text_partitions(spark: SparkSession, path: str, text_columns: Sequ
     return read_zone(spark, path, schema)
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    hadoop_path, file_system = _located(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder of intermediate rows that the calling run itself has written."""
+    hadoop_path, file_system = _located(spark, path)
+    file_system.delete(hadoop_path, True)
+
+
 def _full_path(spark: SparkSession, path: str) -> str:
     """A path with its file system's scheme and authority, without ``..``."""
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    file_system = hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    hadoop_path, file_system = _located(spark, path)
     uri = file_system.makeQualified(hadoop_path).toUri().normalize()
     return f"{uri.getScheme()}://{uri.getAuthority() or ''}{uri.getPath().rstrip('/')}/"
 
