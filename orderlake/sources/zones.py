@@ -54,11 +54,13 @@ def read_zone_text_partitions(spark: SparkSession, path: str, text_columns: Sequ
     ISO days would come back as dates and a folder of yyyyMMdd as integers;
     the data columns' types come from the files.
     """
+    return read_zone(spark, path, text_partition_schema(spark, path, text_columns))
+
+
+def text_partition_schema(spark: SparkSession, path: str, text_columns: Sequence[str]) -> StructType:
+    """The schema of a zone's files, with the named partition columns as text."""
     inferred = spark.read.parquet(path).schema
-    schema = StructType(
-        [StructField(f.name, StringType(), True) if f.name in text_columns else f for f in inferred.fields]
-    )
-    return read_zone(spark, path, schema)
+    return StructType([StructField(f.name, StringType(), True) if f.name in text_columns else f for f in inferred.fields])
 
 
 def _located(spark: SparkSession, path: str):
@@ -73,6 +75,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """The folders right below ``path``; none if there is no such folder."""
+    hadoop_path, file_system = _located(spark, path)
+    if not file_system.exists(hadoop_path):
+        return []
+    return [str(entry.getPath()) for entry in file_system.listStatus(hadoop_path) if entry.isDirectory()]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Remove a folder of intermediate rows that the calling run itself has written."""
     hadoop_path, file_system = _located(spark, path)
