@@ -110,8 +110,10 @@ def test_load_twice_and_drop_keeps_files(spark, sf001):
     second = load_curated(spark, f"{root}/validated", f"{root}/curated", "orderlake_test_load", f"{root}/catalog")
     assert first == second
     assert spark.table("orderlake_test_load.orders").columns[-2:] == ["order_month", "order_year"] or spark.table("orderlake_test_load.orders").columns[-2:] == ["order_year", "order_month"]
+    files = spark.table("orderlake_test_load.orders").inputFiles()
+    assert all(f"{root}/curated/" in file for file in files)
     spark.sql("DROP TABLE orderlake_test_load.orders")
-    assert spark.read.parquet(f"{root}/curated/orders").count() == first["orders"]
+    assert spark.read.parquet(*files).count() == first["orders"]
 
 
 def test_promote_refuses_overlap(spark):
