@@ -8,6 +8,7 @@ stages the documents are written as Parquet and read again.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +22,31 @@ from orderlake.llm.substring import remove_repeated_passages
 from orderlake.sources.tables import read_table
 
 
+#: The columns that stages read or change. All others pass through under names that no operator uses.
+USED = ("doc_id", "text", "lang", "source", "n_chars")
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def passing_other_columns(stage: Stage) -> Stage:
+    """``stage`` with the documents' other columns kept, whatever their names."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+        hidden = {name: f"other_column_{i}" for i, name in enumerate(docs.columns) if name not in USED}
+        kept = stage(spark, docs.withColumnsRenamed(hidden), tables_dir)
+        return kept.withColumnsRenamed({new: name for name, new in hidden.items()})
+
+    return run_stage
+
+
+@passing_other_columns
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules, with cutoffs from the labelled ones."""
     return judge(docs, read_table(spark, tables_dir, "labels")).where("kept").select(docs.columns)
 
 
+@passing_other_columns
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near-duplicates.
 
@@ -34,6 +55,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
+@passing_other_columns
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """All documents, without the passages that occur more than once.
 
@@ -44,6 +66,7 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str
     return kept.select(docs.columns)
 
 
+@passing_other_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in their sources' target shares; one taken twice is there twice."""
     taken = mix(docs).where("copies > 0")
@@ -55,7 +78,7 @@ def pack_rows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     return pack_documents(docs, default_tokenizer())
 
 
-STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
+STAGES: list[tuple[str, Stage]] = [
     ("quality rules", keep_good_documents),
     ("near-duplicates", keep_one_of_near_duplicates),
     ("repeated passages", drop_repeated_passages),
