@@ -9,6 +9,8 @@ the whole, and a notice line is told from a mention of the licence's name.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,7 @@ CREATIVE_COMMONS = {
     "by-nc-nd": "attribution noncommercial noderivatives",
 }
 
-# Known sentences in normalised form, by identifier. A "*" stands for a name of up to NAME_WORDS words.
+# Known sentences in normalised form, by identifier. A "*" stands for a name of any length.
 SENTENCES = {
     "released-mit": "released under the mit license",
     "licensed-mit": "licensed under the mit license",
@@ -139,16 +141,24 @@ RULES = (
     *((f"CC-{k.upper()}-4.0", (f"cc-{k}-4{form}",)) for k in CREATIVE_COMMONS for form in ("", "-long")),
 )
 
+# Lines that name a licence by its SPDX identifier, and the licence.
+SPDX_LINES = {f"spdx-{name.lower()}": name for name, _ in RULES}
+SENTENCES |= {line: f"spdx license identifier {re.sub('[-.]', ' ', name.lower())}" for line, name in SPDX_LINES.items()}
+RULES += tuple((name, (line,)) for line, name in SPDX_LINES.items())
+
 # Every known sentence has one of these, so texts without them need no closer look.
-MARKS = ("licensed", "license", "permission", "copyright", "public domain", "redistribut", "warranties", "advertising", "free to copy")
-NAME_WORDS = 12
+MARKS = ("licensed", "license", "permission", "copyright", "unencumbered", "distribut", "warranties", "advertising")
+# "Licensed under" and "released under" may follow "this project is", "the code is" and the like.
+OPENING = "(?:(?:this|the) [^ |]+ is )?"
 
 
 def _normal(text: Column) -> Column:
     """A text's words in lower case, with one space between them, or one "|" where a sentence may end.
 
     That is at a full stop, colon, semicolon, exclamation or question mark before white space, at an
-    empty line, and before a line that starts with a capital letter. Comment signs count as white space."""
+    empty line, before a line that starts with a capital letter, and around an SPDX line. Comment signs
+    count as white space."""
+    text = F.regexp_replace(text, r"(?i)(spdx-license-identifier:[^\n]*)", "\n\n$1\n\n")
     plain = F.regexp_replace(text, r"[^\p{L}\p{N}\n.:;!?]+", " ")
     ended = F.regexp_replace(plain, r"[.:;!?](?=\s|$)|\n ?\n|\n ?(?=\p{Lu})", "|")
     return F.regexp_replace(F.regexp_replace(F.lower(ended), r"[^\p{L}\p{N}|]+", " "), r" ?\|[ |]*", "|")
@@ -156,8 +166,8 @@ def _normal(text: Column) -> Column:
 
 def _pattern(sentence: str) -> str:
     """A known sentence as a regular expression over normalised text."""
-    name = f"[^ |]+(?:[ |][^ |]+){{0,{NAME_WORDS - 1}}}?"
-    return "[ |]".join(name if word == "*" else word for word in sentence.split())
+    opening = OPENING if sentence.startswith(("licensed under", "released under")) else ""
+    return opening + "[ |]".join(".+?" if word == "*" else word for word in sentence.split())
 
 
 def licence_sentences(text: Column, known: dict[str, str]) -> Column:

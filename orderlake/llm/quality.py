@@ -167,7 +167,7 @@ def judge(documents: DataFrame, labels: DataFrame, risk: float = RISK, error: fl
 
     ``labels`` has doc_id and quality (1: good, 0: bad; null: unlabelled). Its
     documents set the cutoff on symbols per word of their language; a null
-    language is a stratum of its own. A document under MIN_WORDS words, or with
+    language is a stratum of its own. Repeated labels and documents count once. A document under MIN_WORDS words, or with
     over MAX_REPEAT_PERCENT percent of its words in repeated windows, fails the fixed
     rules. Empty tables give no rows; without labels only the fixed rules
     apply. Columns of the added names are replaced. Texts are never shuffled."""
@@ -178,7 +178,8 @@ def judge(documents: DataFrame, labels: DataFrame, risk: float = RISK, error: fl
         _step(_occurrences(text, SYMBOLS), F.size(_words(text))).alias("step"),
     )
     marked = labels.where(F.col("quality").isNotNull()).select("doc_id", (F.col("quality") == 1).alias("good"))
-    cutoffs = stored(choose_cutoffs(steps.join(marked, "doc_id"), risk, error), "cutoffs").select(
+    labelled = steps.join(marked, "doc_id").distinct()  # repeats would count as further trials
+    cutoffs = stored(choose_cutoffs(labelled, risk, error), "cutoffs").select(
         F.col("stratum").alias("__stratum"), F.col("cutoff").alias("__cutoff")
     )
     base_failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEAT_PERCENT)

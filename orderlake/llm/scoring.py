@@ -49,7 +49,7 @@ def _tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
     A-Z count as a-z."""
     words = [words_of(t) for t in texts]
-    ends = np.cumsum([len(w) + 1 for w in words])
+    ends = np.cumsum([len(w) + 1 for w in words], dtype=np.int64)
     codes = np.full(int(ends[-1]) if len(ends) else 0, END, np.uint64)
     inner = np.ones(len(codes), bool)
     inner[ends - 1] = False

@@ -379,3 +379,38 @@ def test_notices_of_common_licences(spark):
 def test_every_licence_sentence_has_a_mark():
     assert [s for s in SENTENCES.values() if not any(mark in s for mark in MARKS)] == []
     assert {part for _, parts in RULES for part in parts} == SENTENCES.keys()
+
+
+def test_everyday_licence_lines(spark):
+    long_name = " ".join(["The Regents and Fellows of the Old University"] * 4)
+    texts = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Some prose.\nThis software is licensed under the Apache License, Version 2.0.\n": ["Apache-2.0"],
+        "// SPDX-License-Identifier: MIT\nimport os\n": ["MIT"],
+        "/* SPDX-License-Identifier: GPL-2.0-or-later */\nint x;": ["GPL-2.0-or-later"],
+        f"To the extent possible under law, {long_name} has waived all copyright and related or neighboring rights to this work.": ["CC0-1.0"],
+        "The list says which project is licensed under the MIT License and which isn't.": [],
+        "SPDX-License-Identifier lines such as MIT are short.": [],
+        textwrap.fill(NOTICES["Unlicense"].replace("\n", " "), 20): ["Unlicense"],
+    }
+    found = scan_licences(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert {r.text: r.licences for r in found} == texts
+
+
+def test_scores_where_a_batch_is_all_held_out(spark):
+    """Of the ids up to 40, some are in the held-out fold; each is a table of its own here, and all null texts are one."""
+    held = next(i for i in range(40) if zlib.crc32(str(i).encode()) % 5 == 1)
+    for rows in ([(held, "one two")], [(held, None)], [(i, None) for i in range(9)]):
+        found = score_documents(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+        assert sorted(r.doc_id for r in found) == [i for i, _ in rows]
+        assert all(math.isfinite(r.score) and r.score <= 0 for r in found)
+
+
+def test_repeated_labels_and_documents_change_no_cutoff(spark):
+    """260 labelled documents prove no cutoff, however often their rows are repeated."""
+    rows = [(i, "good words " * 10, "en") for i in range(200)] + [(i, "# bad " * 10, "en") for i in range(200, 260)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i < 200)) for i in range(260)], "doc_id long, quality int")
+    once = {r.doc_id: r.kept for r in judge(documents, labels).collect()}
+    for docs, marks in ((documents, labels.union(labels).union(labels)), (documents.union(documents), labels)):
+        assert {r.doc_id: r.kept for r in judge(docs, marks).collect()} == once
