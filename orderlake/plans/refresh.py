@@ -26,7 +26,7 @@ from orderlake.operators.summaries import category_month_summary, customer_month
 from orderlake.operators.transforms import clean_orders, enrich_orders, enriched_orders_sql
 from orderlake.schemas import CURATED_SCHEMAS, LANDING_TEXT_SCHEMA
 from orderlake.session import new_run_root
-from orderlake.sources.landing import read_landing_text
+from orderlake.sources.landing import read_landing_text, readable_paths
 from orderlake.sources.tables import read_table
 from orderlake.sources.zones import path_exists, remove_own_folder, write_partitioned
 
@@ -128,7 +128,7 @@ def refresh_from_path(spark: SparkSession, landing_path: str, validated_root: st
     new = listed.select(source_file().alias("landing_file")).join(zone.taken(), "landing_file", "left_anti").collect()
     if not new:
         return zone.refresh(spark.createDataFrame([], LANDING_TEXT_SCHEMA).withColumn("landing_file", F.lit("")))
-    return zone.refresh(read_landing_text(spark, [row[0] for row in new]).withColumnRenamed("_source_file", "landing_file"))
+    return zone.refresh(read_landing_text(spark, readable_paths([row[0] for row in new])).withColumnRenamed("_source_file", "landing_file"))
 
 
 def refresh_touched_months_job(spark: SparkSession, tables_dir: str) -> DataFrame:
