@@ -18,9 +18,8 @@ from orderlake.schemas import KEY_COLUMNS
 from orderlake.sources.tables import read_table
 
 # Relative standard deviation asked of the per-group HyperLogLog++ sketches:
-# 4,096 registers (about 3 KB per group), a standard error near 1.6%, so the
-# 5% error bound is about three standard errors; groups below roughly 10,000
-# orders are counted by linear counting and are near exact.
+# 16,384 registers (about 12 KB per group) and a standard error near 0.8%, so
+# the 5% error bound is about six standard errors.
 APPROX_RSD = 0.01
 
 
