@@ -17,6 +17,7 @@ from orderlake.llm import substring
 from orderlake.llm.embeddings import similar_vectors
 from orderlake.llm.licences import MARKS, RULES, SENTENCES, scan_licences
 from orderlake.llm.mixing import mix
+from orderlake.llm.ngram_filter import CountFilter, level_filter, quantised
 from orderlake.llm.packing import pack_documents, plan_rows
 from orderlake.llm.quality import choose_cutoffs, judge, with_measures
 from orderlake.llm.scoring import score_documents
@@ -117,6 +118,7 @@ def test_shards_have_equal_bytes(documents, texts):
 
 
 def test_scores(documents, texts):
+    """Pairs count by the power of two below them. A Bloom filter may take an unseen pair for a seen one, so a few scores are higher."""
     tokens = {i: [w.lower() for w in words(t)] + [b""] for i, t in texts.items()}
     held_out = {i: zlib.crc32(str(i).encode()) % 5 == 1 for i in texts}
     counts = Counter(w for i, t in tokens.items() if not held_out[i] for w in t)
@@ -124,6 +126,7 @@ def test_scores(documents, texts):
     total = sum(counts.values())
     rows = score_documents(documents).collect()
     assert len(rows) == len(texts)
+    higher = 0
     for row in rows:
         text = tokens[row.doc_id]
         base = sum(math.log10((counts[w] + 0.5) / (total + 0.5 * (len(counts) + 1))) for w in text)
@@ -131,13 +134,35 @@ def test_scores(documents, texts):
         score = 0
         for before, word in zip([b"", *text], text):
             alone = (counts[word] + 0.5) / (total + 0.5 * (len(counts) + 1))
-            score += math.log10(0.2 * pairs[before, word] / counts[before] + 0.8 * alone if counts[before] else alone)
-        assert row.score == pytest.approx(score)
+            together = 2 ** (pairs[before, word].bit_length() - 1) if pairs[before, word] else 0
+            score += math.log10(0.2 * together / counts[before] + 0.8 * alone if counts[before] else alone)
+        assert row.score > score - 0.03 * len(text)
+        higher += row.score > score + 0.03 * len(text)
         assert (row.held_out, row.n_tokens, row.train_tokens) == (held_out[row.doc_id], len(text), total)
         assert row.n_known == sum(w in counts for w in text)
+    assert higher <= len(rows) / 20
     assert sum(r.score for r in rows) > sum(r.base_score for r in rows)
 
 
+def test_scores_do_not_depend_on_the_number_of_filter_ranges(documents):
+    whole, ranged = ({r.doc_id: r for r in score_documents(documents, size).collect()} for size in (10**8, 3_000))
+    assert whole.keys() == ranged.keys()
+    # Other filters err on other pairs, so single scores may differ a little.
+    assert sum(abs(whole[i].score - ranged[i].score) > 0.02 * whole[i].n_tokens for i in whole) <= len(whole) / 20
+    assert all(whole[i].base_score == pytest.approx(ranged[i].base_score) for i in whole)
+
+
+def test_count_filter_loses_no_key_and_seldom_invents_one():
+    keys = np.random.default_rng(1).integers(0, 2**60, 40_000, np.uint64)
+    kept, counts = keys[:20_000], np.arange(20_000) % 100 + 1
+    levels = quantised(counts)
+    parts = [(3, level, level_filter(kept[levels >= level], level)) for level in range(levels.max() + 1)]
+    found = CountFilter(parts, 2, 2).least_counts(keys, np.full(len(keys), 3))
+    assert (found[:20_000] >= 2.0**levels).all()
+    assert (found[:20_000] > 2.0**levels).mean() < 0.01
+    assert (found[20_000:] > 0).mean() < 0.01
+
+
 def test_similar_vectors(spark):
     random = np.random.default_rng(7)
     centres = random.normal(size=(6, 8))
