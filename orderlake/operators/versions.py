@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlake.functions.parsing import to_double, to_int
@@ -29,6 +29,10 @@ STATE_COLUMNS = BUSINESS_COLUMNS + ("updated_at", "from_landing")
 # Catalog database holding order state tables made by the jobs below.
 STATE_DATABASE = "orderlake_state"
 
+# Partitions of an order state, and the table property that records their number.
+STATE_BUCKETS = 16
+BUCKETS_PROPERTY = "orderlake.buckets"
+
 
 def duplicate_order_groups(landing: DataFrame) -> DataFrame:
     """Order ids in more than one landing row.
@@ -117,32 +121,68 @@ def upsert_latest(state: DataFrame, arrivals: DataFrame | None = None) -> DataFr
     )
 
 
-def _snapshot_path(root: str) -> str:
-    return f"{root.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+def _bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("order_id"), F.lit(buckets)).cast("int").alias("bucket")
+
+
+def _write_buckets(rows: DataFrame, root: str) -> str:
+    """Write rows by their bucket to a new folder under ``root``."""
+    path = f"{root.rstrip('/')}/merge-{uuid.uuid4().hex}"
+    rows.hint("rebalance", "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    return path
+
 
+def create_state_table(spark: SparkSession, table: str, rows: DataFrame, root: str, buckets: int = STATE_BUCKETS) -> DataFrame:
+    """Write ``rows`` as the first order state under ``root`` and register ``table`` (``database.name``) over it.
 
-def create_state_table(spark: SparkSession, table: str, rows: DataFrame, root: str) -> DataFrame:
-    """Write ``rows`` as the first snapshot of an order state under ``root``
-    and register ``table`` (``database.name``) over it."""
-    path = _snapshot_path(root)
-    rows.select(*STATE_COLUMNS).write.mode("errorifexists").parquet(path)
+    Orders are spread over ``buckets`` partitions by a hash of their id. A merge rewrites whole
+    buckets, so choose enough of them for one to stay near a gigabyte."""
+    rows = rows.select(*STATE_COLUMNS)
+    path = _write_buckets(rows.select("*", _bucket(buckets)), root)
+    columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": table})
-    spark.catalog.createTable(table, path=path, source="parquet")
+    spark.sql(
+        f"CREATE TABLE IDENTIFIER(:t) ({columns}, bucket INT) USING parquet PARTITIONED BY (bucket) "
+        f"LOCATION :p TBLPROPERTIES ('{BUCKETS_PROPERTY}' = '{int(buckets)}')",
+        args={"t": table, "p": path},
+    )
+    spark.sql("ALTER TABLE IDENTIFIER(:t) RECOVER PARTITIONS", args={"t": table})
     return spark.table(table)
 
 
+def winning_arrivals(state: DataFrame, arrivals: DataFrame, buckets: int) -> DataFrame:
+    """The latest arrival of each order, with its bucket, where it is new to the state or replaces the stored row."""
+    order = ("from_landing", "updated_at", *_OTHER_COLUMNS)
+    latest = upsert_latest(arrivals).select("*", _bucket(buckets)).alias("new")
+    both = latest.join(state.alias("old"), ["bucket", "order_id"], "left")
+    new, old = (F.struct(*[F.col(f"{side}.{c}") for c in order]) for side in ("new", "old"))
+    return both.where(F.col("old.from_landing").isNull() | (new > old)).select("new.*")
+
+
 def merge_into_state_table(spark: SparkSession, table: str, arrivals: DataFrame, root: str) -> DataFrame:
     """Merge arrivals into the order state held by catalog table ``table``.
 
-    The merged state is written as a new snapshot folder under ``root`` and
-    the table is then pointed at it in one catalog operation.  The snapshot
-    being read is never overwritten, so a failure at any point leaves the
-    previous state whole and readable, and no lineage needs cutting.  Older
-    snapshots are left in place for the caller's retention policy.
+    Only buckets in which an arrival is new or replaces a stored row are
+    written again, each to a new folder under ``root``; merging the same files again writes
+    nothing. When all are complete, the table's partitions are pointed at them one by one. A merge
+    that stops before leaves the state as it was. One that stops between leaves each order either as before
+    or merged, and merging the same files again completes it. Replaced folders are left in place for the
+    caller's retention policy.
     """
-    path = _snapshot_path(root)
-    upsert_latest(spark.table(table), arrivals).write.mode("errorifexists").parquet(path)
-    spark.sql("ALTER TABLE IDENTIFIER(:t) SET LOCATION :p", args={"t": table, "p": path})
+    properties = spark.sql(f"SHOW TBLPROPERTIES IDENTIFIER(:t) ('{BUCKETS_PROPERTY}')", args={"t": table})
+    state, buckets = spark.table(table), int(properties.first()["value"])
+    changes_path = _write_buckets(winning_arrivals(state, arrivals, buckets), root)
+    changes = spark.read.schema(state.schema).parquet(changes_path)
+    touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
+    if not touched:
+        return state
+    merged = upsert_latest(state.where(F.col("bucket").isin(touched)), changes)
+    path = _write_buckets(merged.select("*", _bucket(buckets)), root)
+    known = {r.partition for r in spark.sql("SHOW PARTITIONS IDENTIFIER(:t)", args={"t": table}).collect()}
+    for bucket in touched:
+        partition = f"PARTITION (bucket = {bucket})"
+        change = f"{partition} SET LOCATION :p" if f"bucket={bucket}" in known else f"ADD {partition} LOCATION :p"
+        spark.sql(f"ALTER TABLE IDENTIFIER(:t) {change}", args={"t": table, "p": f"{path}/bucket={bucket}"})
     spark.catalog.refreshTable(table)
     return spark.table(table)
 
@@ -165,7 +205,7 @@ def upsert_latest_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     table = f"{STATE_DATABASE}.order_state_{uuid.uuid4().hex[:8]}"
     create_state_table(spark, table, upsert_latest(state_from_raw(read_table(spark, tables_dir, "raw_orders"))), root)
     arrivals = arrivals_from_landing(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))
-    return merge_into_state_table(spark, table, arrivals, root).drop("from_landing")
+    return merge_into_state_table(spark, table, arrivals, root).drop("from_landing", "bucket")
 
 
 # DuckDB SQL stating the version queries; ties are broken as the Spark plans

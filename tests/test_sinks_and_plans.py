@@ -191,6 +191,48 @@ def test_state_merge_is_idempotent_and_keeps_old_snapshot(spark):
     assert spark.read.parquet(first_location).count() == 2
 
 
+def test_state_merge_rewrites_only_the_buckets_it_changes(spark):
+    import datetime as dt
+
+    from orderlake.operators.versions import create_state_table, merge_into_state_table, upsert_latest
+
+    root, table = new_root(), "orderlake_test_buckets.s"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS orderlake_test_buckets LOCATION '{root}/catalog'")
+    names = "order_id string, customer_id string, product_id string, order_date string, quantity int, unit_price double, category string"
+
+    def orders(ids, quantity, day, from_landing):  # made up for the test
+        rows = [(i, "C1", "P1", None, quantity, 1.0, "food", dt.datetime(2026, 1, day), from_landing) for i in ids]
+        return spark.createDataFrame(rows, f"{names}, updated_at timestamp, from_landing boolean")
+
+    files = lambda: set(spark.table(table).inputFiles())
+    stored = orders([f"O{i}" for i in range(200)], 1, 1, False)
+    create_state_table(spark, table, stored, root, buckets=8)
+    before, arrivals = files(), orders(["O5", "new", None], 2, 2, True)
+    merged = merge_into_state_table(spark, table, arrivals, root)
+    assert sorted(merged.drop("bucket").collect()) == sorted(upsert_latest(stored, arrivals).collect())
+    after = files()
+    assert len(before) == 8 and 1 <= len(before - after) <= 2
+    for again in (arrivals, orders(["O5"], 3, 1, True), arrivals.limit(0)):
+        merge_into_state_table(spark, table, again, root)
+        assert files() == after
+
+
+def test_merging_into_an_empty_state_adds_its_first_buckets(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from orderlake.operators.versions import create_state_table, merge_into_state_table, state_from_raw
+
+    root, table = new_root(), "orderlake_test_empty_state.s"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS orderlake_test_empty_state LOCATION '{root}/catalog'")
+    # made-up order row
+    raw = inline_source(spark, [("O1", "C1", "P1", "2026-01-05", 1, 1.0, "food")])
+    rows = state_from_raw(raw.withColumns({"_ingested_at": F.lit(dt.datetime(2026, 1, 7)), "_source_file": raw.order_id}))
+    assert create_state_table(spark, table, rows.limit(0), root).count() == 0
+    assert [r.order_id for r in merge_into_state_table(spark, table, rows, root).collect()] == ["O1"]
+
+
 def test_merging_an_earlier_file_again_keeps_the_later_correction(spark):
     import datetime as dt
 
