@@ -11,6 +11,7 @@ import numpy as np
 
 BITS_PER_KEY = 12
 HASHES = 6
+PROBED_AT_ONCE = 1 << 16
 
 
 def quantised(counts: np.ndarray) -> np.ndarray:
@@ -51,6 +52,10 @@ class CountFilter:
 
     def least_counts(self, keys: np.ndarray, buckets: np.ndarray) -> np.ndarray:
         """The smallest count of each key's level; 0 for keys not found."""
+        parts = [slice(at, at + PROBED_AT_ONCE) for at in range(0, len(keys), PROBED_AT_ONCE)]
+        return np.concatenate([np.empty(0), *(self._probed(keys[p], buckets[p]) for p in parts)])
+
+    def _probed(self, keys: np.ndarray, buckets: np.ndarray) -> np.ndarray:
         counts = np.zeros(len(keys))
         left = np.arange(len(keys))
         for level, (starts, sizes, held) in enumerate(self._levels):

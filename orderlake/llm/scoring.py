@@ -49,7 +49,7 @@ WORD_BYTES = 8
 # A pair's key keeps so many bits after those of its bucket. Two of a bucket's million pairs then
 # look alike in 1 of 1,000 cases, less often than a filter errs by chance.
 PAIR_BITS = 30
-FILTER_BYTES = 128_000_000
+FILTER_BYTES = 64_000_000
 BATCH_TOKENS = 4_000_000
 # Word counts go with the probes in a byte each: exact below 16, then in 6 steps per doubling.
 COUNTS = np.concatenate([np.arange(16), 16 * 2 ** (np.arange(240) / 6)])
