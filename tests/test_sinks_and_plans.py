@@ -268,6 +268,20 @@ def test_storing_a_run_again_replaces_only_that_run(spark):
     assert read_results(spark, f"{root}/dq").where(F.col("run_id") == "a").count() == 15
 
 
+def test_storing_many_runs_writes_few_files(spark):
+    from pyspark.sql import functions as F
+
+    from orderlake.quality.store import read_results, run_report, store_results
+
+    root = new_root()
+    one = evaluate_rules(inline_source(spark, [("O1", "C1", "P1", "2026-01-05", 1, 1.0, "FOOD")]), retail_raw_suite())
+    runs = spark.range(300).select(F.concat(F.lit("run-"), "id").alias("run_id"))
+    store_results(one.crossJoin(runs), f"{root}/dq")
+    stored = read_results(spark, f"{root}/dq")
+    assert len(stored.inputFiles()) < 20
+    assert run_report(stored).where("evaluated = 15 AND success").count() == 300
+
+
 def test_register_refuses_overlapping_database(spark):
     from orderlake.plans.publish import register_partitioned_table
 
