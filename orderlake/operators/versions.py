@@ -133,11 +133,11 @@ def _write_buckets(rows: DataFrame, root: str) -> str:
 
 
 def create_state_table(spark: SparkSession, table: str, rows: DataFrame, root: str, buckets: int = STATE_BUCKETS) -> DataFrame:
-    """Write ``rows`` as the first order state under ``root`` and register ``table`` (``database.name``) over it.
+    """Write the latest of ``rows`` per order as the first order state under ``root`` and register ``table`` (``database.name``) over it.
 
     Orders are spread over ``buckets`` partitions by a hash of their id. A merge rewrites whole
     buckets, so choose enough of them for one to stay near a gigabyte."""
-    rows = rows.select(*STATE_COLUMNS)
+    rows = upsert_latest(rows).select(*STATE_COLUMNS)
     path = _write_buckets(rows.select("*", _bucket(buckets)), root)
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields)
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:t)", args={"t": table})
@@ -154,7 +154,7 @@ def winning_arrivals(state: DataFrame, arrivals: DataFrame, buckets: int) -> Dat
     """The latest arrival of each order, with its bucket, where it is new to the state or replaces the stored row."""
     order = ("from_landing", "updated_at", *_OTHER_COLUMNS)
     latest = upsert_latest(arrivals).select("*", _bucket(buckets)).alias("new")
-    both = latest.join(state.alias("old"), ["bucket", "order_id"], "left")
+    both = latest.join(state.drop("bucket").alias("old"), "order_id", "left")
     new, old = (F.struct(*[F.col(f"{side}.{c}") for c in order]) for side in ("new", "old"))
     return both.where(F.col("old.from_landing").isNull() | (new > old)).select("new.*")
 
@@ -171,13 +171,14 @@ def merge_into_state_table(spark: SparkSession, table: str, arrivals: DataFrame,
     """
     properties = spark.sql(f"SHOW TBLPROPERTIES IDENTIFIER(:t) ('{BUCKETS_PROPERTY}')", args={"t": table})
     state, buckets = spark.table(table), int(properties.first()["value"])
-    changes_path = _write_buckets(winning_arrivals(state, arrivals, buckets), root)
+    changes_path = f"{root.rstrip('/')}/changes-{uuid.uuid4().hex}"
+    winning_arrivals(state, arrivals, buckets).select(*state.columns).write.parquet(changes_path)
     changes = spark.read.schema(state.schema).parquet(changes_path)
     touched = sorted(r.bucket for r in changes.select("bucket").distinct().collect())
     if not touched:
         return state
-    merged = upsert_latest(state.where(F.col("bucket").isin(touched)), changes)
-    path = _write_buckets(merged.select("*", _bucket(buckets)), root)
+    kept = state.where(F.col("bucket").isin(touched)).join(changes.select("order_id"), "order_id", "left_anti")
+    path = _write_buckets(kept.unionByName(changes), root)
     known = {r.partition for r in spark.sql("SHOW PARTITIONS IDENTIFIER(:t)", args={"t": table}).collect()}
     for bucket in touched:
         partition = f"PARTITION (bucket = {bucket})"
@@ -203,7 +204,7 @@ def upsert_latest_orders_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = new_run_root(spark, "order-state")
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:db) LOCATION :loc", args={"db": STATE_DATABASE, "loc": f"{root}/catalog"})
     table = f"{STATE_DATABASE}.order_state_{uuid.uuid4().hex[:8]}"
-    create_state_table(spark, table, upsert_latest(state_from_raw(read_table(spark, tables_dir, "raw_orders"))), root)
+    create_state_table(spark, table, state_from_raw(read_table(spark, tables_dir, "raw_orders")), root)
     arrivals = arrivals_from_landing(read_table(spark, tables_dir, "landing_orders"), read_table(spark, tables_dir, "landing_files"))
     return merge_into_state_table(spark, table, arrivals, root).drop("from_landing", "bucket")
 

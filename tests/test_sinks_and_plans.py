@@ -217,6 +217,24 @@ def test_state_merge_rewrites_only_the_buckets_it_changes(spark):
         assert files() == after
 
 
+def test_a_merge_sends_each_side_to_its_join_once(spark):
+    import datetime as dt
+
+    from orderlake.operators.versions import STATE_COLUMNS, create_state_table, winning_arrivals
+
+    root, table = new_root(), "orderlake_test_join.s"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS orderlake_test_join LOCATION '{root}/catalog'")
+    # made-up order rows
+    row = ("O1", "C1", "P1", None, 1, 1.0, "food", dt.datetime(2026, 1, 1), False)
+    names = "order_id string, customer_id string, product_id string, order_date string, quantity int, unit_price double, category string"
+    rows = spark.createDataFrame([row, row], f"{names}, updated_at timestamp, from_landing boolean").select(*STATE_COLUMNS)
+    state = create_state_table(spark, table, rows, root)
+    assert state.count() == 1
+    changed = winning_arrivals(state.hint("merge"), rows, 16)
+    assert plan(changed).count("Exchange hashpartitioning") == 2
+    assert changed.count() == 0
+
+
 def test_merging_into_an_empty_state_adds_its_first_buckets(spark):
     import datetime as dt
 
