@@ -109,10 +109,12 @@ def hot_key_share(landing: DataFrame, key_columns=("customer_id", "landing_file"
     skew every grouping of that key must survive.  Counting is a map-side
     combined ``groupBy``; the top value per month is a ``max`` over
     (rows, value), so ties go to the larger value and no window is used.
-    NULL keys and NULL months are values of their own.
+    NULL keys and NULL months are values of their own.  Rows are dealt out by
+    all keys first, so that no task holds the counts of a whole input split.
     """
     month = F.date_format(order_date_value("order_date"), "yyyy-MM")
-    pairs = landing.select(
+    dealt = landing.select("order_date", *key_columns).repartition(*key_columns)
+    pairs = dealt.select(
         month.alias("order_month"),
         F.explode(F.array(*[F.struct(F.lit(c).alias("key_column"), F.col(c).alias("value")) for c in key_columns])).alias("k"),
     ).select("k.key_column", "order_month", "k.value")

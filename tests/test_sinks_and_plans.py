@@ -402,3 +402,16 @@ def test_serve_sql_over_named_dataframes_and_catalog_scan(spark):
     create_database(spark, "orderlake_test_scan", f"{root}/catalog")
     register_external_table(spark, "orderlake_test_scan", "orders", f"{root}/orders")
     assert catalog_scan(spark, "orderlake_test_scan.orders").count() == 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "arrivals.hot_key_share_job",
+    ],
+)
+def test_rows_are_dealt_out_before_they_are_grouped(spark, sf001, job):
+    from importlib import import_module
+
+    module, name = job.split(".")
+    assert "REPARTITION_BY_COL" in plan(getattr(import_module(f"orderlake.operators.{module}"), name)(spark, sf001))
