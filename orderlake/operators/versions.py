@@ -67,8 +67,13 @@ def with_arrival_time(landing: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def latest_order_versions(landing: DataFrame, files: DataFrame) -> DataFrame:
-    """One row per non-null order id: its row from the latest-landed file."""
-    timed = with_arrival_time(landing.where(F.col("order_id").isNotNull()), files)
+    """One row per non-null order id: its row from the latest-landed file.
+
+    Rows are dealt out by order and file first, so that no task sorts a whole input
+    split, whose rows may be many times larger in memory than on disk.
+    """
+    dealt = landing.where(F.col("order_id").isNotNull()).repartition("order_id", "landing_file")
+    timed = with_arrival_time(dealt, files)
     best = F.max(F.struct("landed_at", "landing_file", *_OTHER_COLUMNS)).alias("w")
     return timed.groupBy("order_id").agg(best).select(
         "order_id", *[F.col(f"w.{c}").alias(c) for c in _OTHER_COLUMNS], "w.landing_file", "w.landed_at"

@@ -407,6 +407,7 @@ def test_serve_sql_over_named_dataframes_and_catalog_scan(spark):
 @pytest.mark.parametrize(
     "job",
     [
+        "versions.latest_order_versions_job",
         "arrivals.hot_key_share_job",
     ],
 )
