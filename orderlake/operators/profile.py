@@ -92,10 +92,13 @@ def stacked_distinct_counts(df: DataFrame, columns: Sequence[str] | None = None)
     the distinct step is combined map-side, so a value repeated across a
     third of the table sends one pair per task, and the shuffle is keyed by
     (column, value), spreading even a hot value's column.  NULL is one value.
+    Rows are dealt out by all their values first, so that no task holds the
+    distinct values of a whole input split.
     """
     columns = list(columns or df.columns)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    pairs = df.select(
+    dealt = df.repartition(*[distinct_key(F.col(f"`{c}`"), types[c]) for c in columns])
+    pairs = dealt.select(
         F.explode(
             F.array(
                 *[
