@@ -25,7 +25,9 @@ def order_history(landing: DataFrame, files: DataFrame) -> DataFrame:
     comes back after another does. Rows of files without an arrival time are left out.
     """
     state = F.struct(*_STATE_COLUMNS)
-    states = landing.where(F.col("order_id").isNotNull()).groupBy("order_id", "landing_file").agg(F.max(state).alias("state"))
+    # Dealt out before they are grouped, so that no task sorts a whole input split.
+    dealt = landing.where(F.col("order_id").isNotNull()).repartition("order_id", "landing_file")
+    states = dealt.groupBy("order_id", "landing_file").agg(F.max(state).alias("state"))
     timed = states.join(files.select("landing_file", "landed_at"), "landing_file")
     arrival = Window.partitionBy("order_id").orderBy("landed_at", "landing_file")
     changed = timed.withColumn("before", F.lag("state").over(arrival)).where(~F.col("state").eqNullSafe(F.col("before")))
