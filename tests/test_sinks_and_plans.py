@@ -409,6 +409,7 @@ def test_serve_sql_over_named_dataframes_and_catalog_scan(spark):
     [
         "versions.latest_order_versions_job",
         "history.order_history_job",
+        "history.revenue_counted_once_job",
         "profile.distinct_values_job",
         "arrivals.hot_key_share_job",
     ],
