@@ -11,9 +11,6 @@ from orderlake.sources.landing import csv_options, keep_empty_text
 
 RAW_PARTITION = "order_date"
 
-# Tasks that share the rows of one date in a micro-batch.
-WRITERS_PER_DATE = 4
-
 
 def landing_stream(
     spark: SparkSession,
@@ -47,14 +44,15 @@ def start_ingest(
     order_date.
 
     Each micro-batch stamps its rows with the batch's load time and brings rows of one
-    date together, so it leaves at most WRITERS_PER_DATE files per date.  The Parquet
+    date together, so it leaves one file per date; only dates too large for one task are
+    shared by several.  The Parquet
     file sink commits each batch in its own log, so readers of ``raw_path``
     see every file's rows exactly once, even across failures.
     """
     rows = landing_stream(spark, landing_path, max_files_per_trigger).withColumn("_ingested_at", F.current_timestamp())
     rows = rows.select(*LANDING_TEXT_SCHEMA.fieldNames(), "_ingested_at", "_source_file")
     writer = (
-        rows.repartition(RAW_PARTITION, F.pmod(F.xxhash64("order_id"), F.lit(WRITERS_PER_DATE)))
+        rows.hint("rebalance", RAW_PARTITION)
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
         .partitionBy(RAW_PARTITION)

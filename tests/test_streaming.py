@@ -86,3 +86,12 @@ def test_ingest_stream_takes_each_file_once(spark):
     assert per_file == {"a.csv": 3, "b.csv": 3, "c.csv": 1, "a-again.csv": 3}
     times = raw.groupBy("_source_file").agg(F.count_distinct("_ingested_at").alias("n"))
     assert times.where(F.col("n") > 1).count() == 0
+
+
+def test_ingest_stream_leaves_one_file_per_date(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    orders = "".join(f"O{i},C{i},P1,2026-01-0{i % 3 + 1},1,2.00,food\n" for i in range(300))
+    write(root, {"d1/many.csv": orders})
+    run_once(start_ingest(spark, f"{root}/landing", f"{root}/raw", f"{root}/ck"))
+    raw = spark.read.parquet(f"{root}/raw")
+    assert raw.count() == 300 and len(raw.inputFiles()) == 3
