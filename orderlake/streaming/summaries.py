@@ -4,8 +4,8 @@ Each micro-batch of new landing rows is cleaned and enriched, then reduced to
 partial aggregates at (group, month, order_id) grain and written to
 ``partials/order_month=<m>/batch_id=<n>`` with dynamic partition overwrite.
 Replaying a batch after a failure rewrites the same folders, so nothing is
-counted twice.  The batch's partials are cached only while the batch runs
-(they are recomputed from the batch's files if an executor is lost).  The summary rows of the months the batch touched are then
+counted twice.  Rows are shuffled once for both, by month and order.  The batch's
+folders name the months it touched; their summary rows are then
 recomputed from all partials of those months and replace only those months
 of the published summary.  Distinct order counts stay exact across batches
 because partials keep the order id; no row is ever dropped for being late.
@@ -26,6 +26,10 @@ from orderlake.operators.transforms import clean_orders, enrich_orders
 from orderlake.streaming.ingest import landing_stream
 
 
+# Tasks that share the orders of one month in a micro-batch, each writing one file.
+WRITERS_PER_MONTH = 8
+
+
 @dataclass(frozen=True)
 class SummarySpec:
     """What a streaming summary groups by and how it totals.
@@ -87,27 +91,25 @@ def apply_batch(spec: SummarySpec, batch: DataFrame, batch_id: int, partials_pat
     """Fold one micro-batch of landing rows into the partials and republish
     the touched months of the summary.  Safe to repeat for the same batch."""
     spark = batch.sparkSession
-    orders = enrich_orders(clean_orders(batch))
+    writer = F.pmod(F.xxhash64("order_id"), F.lit(WRITERS_PER_MONTH))
+    orders = enrich_orders(clean_orders(batch)).withColumn("writer", writer).repartition("order_month", "writer")
     partial = (
-        orders.groupBy(spec.group, "order_month", "order_id")
+        orders.groupBy(spec.group, "order_month", "order_id", "writer")
         .agg(*spec.partial)
+        .drop("writer")
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
     )
-    partial = partial.persist()
-    try:
-        months = [r["order_month"] for r in partial.select("order_month").distinct().collect()]
-        if not months:
-            return
-        (
-            partial.hint("rebalance", "order_month").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_month", "batch_id")
-            .parquet(partials_path)
-        )
-    finally:
-        partial.unpersist()
-    touched = spark.read.parquet(partials_path).where(_month_filter(months))
-    summary = touched.groupBy(spec.group, "order_month").agg(*spec.final)
+    (
+        partial.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("order_month", "batch_id")
+        .parquet(partials_path)
+    )
+    partials = spark.read.schema(partial.schema).parquet(partials_path)
+    months = [r["order_month"] for r in partials.where(F.col("batch_id") == batch_id).select("order_month").distinct().collect()]
+    if not months:
+        return
+    summary = partials.where(_month_filter(months)).groupBy(spec.group, "order_month").agg(*spec.final)
     (
         summary.hint("rebalance", "order_month").write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

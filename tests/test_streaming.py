@@ -5,6 +5,7 @@ import math
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from orderlake.operators.summaries import category_month_summary, customer_month_summary
@@ -95,3 +96,26 @@ def test_ingest_stream_leaves_one_file_per_date(spark):
     run_once(start_ingest(spark, f"{root}/landing", f"{root}/raw", f"{root}/ck"))
     raw = spark.read.parquet(f"{root}/raw")
     assert raw.count() == 300 and len(raw.inputFiles()) == 3
+
+
+def test_batch_without_usable_rows_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write(root, FILES)
+    batch = read_landing_text(spark, f"{root}/landing", keep_empty=True).select(*LANDING_TEXT_SCHEMA.fieldNames())
+    spec = category_spec()
+    apply_batch(spec, batch.where("false"), 0, f"{root}/p", f"{root}/s")
+    assert not os.path.exists(f"{root}/s")
+    apply_batch(spec, batch, 1, f"{root}/p", f"{root}/s")
+    once = rows(spark.read.parquet(f"{root}/s"))
+    apply_batch(spec, batch.where("false"), 2, f"{root}/p", f"{root}/s")
+    assert rows(spark.read.parquet(f"{root}/s")) == once != []
+
+
+def test_summary_batch_is_never_cached(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    write(root, FILES)
+    batch = read_landing_text(spark, f"{root}/landing", keep_empty=True).select(*LANDING_TEXT_SCHEMA.fieldNames())
+    monkeypatch.setattr(type(batch), "persist", lambda self, *level: pytest.fail("a whole batch is cached"))
+    apply_batch(customer_spec(), batch, 0, f"{root}/p", f"{root}/s")
+    published = spark.read.parquet(f"{root}/s").select(*customer_spec().columns)
+    assert rows(published) == rows(customer_month_summary(enrich_orders(clean_orders(batch))))
