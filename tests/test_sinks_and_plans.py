@@ -101,6 +101,14 @@ def test_failed_gate_leaves_published_zones(spark):
     assert spark.table("orderlake_test_gate.orders").collect() == curated
 
 
+def test_gate_and_transform_share_one_listing_of_the_raw_zone(spark, monkeypatch):
+    root, read = new_root(), []
+    write_csv(root, "landing/a.csv", "O1,C1,P1,2026-01-05,1,1.00,food\n")
+    monkeypatch.setattr("orderlake.plans.elt.read_raw", lambda *at: read.append(at) or read_raw(*at))
+    assert exit_status(run_elt(spark, root, "orderlake_test_listing")) == 0
+    assert len(read) == 1
+
+
 def test_load_twice_and_drop_keeps_files(spark, sf001):
     from orderlake.sources.tables import read_table
 
