@@ -14,6 +14,7 @@ import base64
 import codecs
 import os
 import re
+import struct
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
@@ -33,17 +34,21 @@ SPLIT_PATTERN = (
 )
 #: The characters with the Unicode property White_Space, which differ from those of ``\s`` in ``re``.
 SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORDS = re.compile(f"[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
+#: Plain words, up to a character that is no letter for certain; then white space with all up to the next.
+WORDS = re.compile(rf" ?[A-Za-z]+(?![^\0-@\[-`{{-\x7f])|[{SPACES}]*[^{SPACES}]+|[{SPACES}]+")
 MAX_STATES = 200_000
-MAX_CACHED_WORDS = 300_000
+MAX_CACHED_WORDS = 400_000
 MAX_CACHED_WORD = 64
 IDS_PER_CHUNK = 65_536
 
 NEVER = 1 << 62
 
 Edge = tuple[bytes, int]
+#: To a state: its number and the tokens written on the way.
+Way = tuple[int, tuple[int, ...]]
 
 
+@lru_cache(maxsize=2)
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and ids of a rank file: one base64 token and its number per line."""
     with open(path, "rb") as lines:
@@ -53,24 +58,28 @@ def read_ranks(path: str) -> dict[bytes, int]:
 class Transducer:
     """Encodes single matches of the split pattern.
 
-    A state is what is still open after some bytes: the tokens settled by the last byte, the last
-    token settled so far, the tokens that follow if the match ends here, and for every
-    possible start of the next token the tokens before it and its bytes so far. At most about
-    ``MAX_STATES`` states are held; beyond that all are made anew when needed."""
+    A state is what is still open after some bytes: the last token settled so far, the tokens that
+    follow if the match ends here, and for every possible start of the next token the tokens before
+    it and its bytes so far. The last settled token is left out where nothing open stands beside it, so that
+    texts with the same open end share their states. Tokens are written on the way from state to state. At most
+    about ``MAX_STATES`` states are held; beyond that all are made anew when needed."""
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # For all tokens and their beginnings: whether more bytes can follow, and the rank if it is a token.
-        self._parts = {token[:n]: (True, None) for token in ranks for n in range(1, len(token))}
-        self._parts |= {token: (token in self._parts, rank) for token, rank in ranks.items()}
+        # Tokens and their beginnings are numbered, from 0 for no bytes. For each: whether more bytes can follow, and its rank if it is a token.
+        numbers = {part: i for i, part in enumerate(dict.fromkeys(token[:n] for token in ranks for n in range(len(token) + 1)))}
+        self._longer = {numbers[part[:-1]] << 8 | part[-1]: i for part, i in numbers.items() if part}
+        inner = {key >> 8 for key in self._longer}
+        self._parts = [(i in inner, ranks.get(part)) for part, i in numbers.items()]
         self._edges: dict[int, tuple[list[Edge], list[Edge]]] = {}
         self._forget()
 
     def _forget(self) -> None:
-        start = (), -1, ()
-        self._states, self._numbers = [start], {start: 0}
-        self._next: dict[int, int] = {}
+        start = -1, ()
+        self._states: list[tuple] = [start]
+        self._numbers: dict[tuple, Way] = {start: (0, ())}
+        self._next: dict[int, Way] = {}
         self._follows: dict[int, bool] = {}
 
     def edges(self, token: int) -> tuple[list[Edge], list[Edge]]:
@@ -115,30 +124,40 @@ class Transducer:
             else:
                 start, start_absorbed = next(starts)
 
-    def step(self, number: int, byte: int) -> int:
-        """The number of the state that follows state ``number`` after one more byte."""
-        _, last, rest, *open_ways = self._states[number]
-        ways, whole, parts, read = [], None, self._parts, bytes((byte,))
-        for tokens, part in (*open_ways, (rest, b"")):
-            part += read
-            if part in parts:
-                goes_on, token = parts[part]
+    def step(self, number: int, byte: int) -> Way:
+        """The number of the state that follows state ``number`` after one more byte, and the tokens this settles."""
+        last, rest, *open_ways = self._states[number]
+        ways, whole = [], None
+        for tokens, part in (*open_ways, (rest, 0)):
+            part = self._longer.get(part << 8 | byte)
+            if part is not None:
+                goes_on, token = self._parts[part]
                 if goes_on:
                     ways.append((tokens, part))
                 if whole is None and token is not None and self.follows(tokens[-1] if tokens else last, token):
                     whole = *tokens, token  # the bytes so far have one encoding, so no other way ends here
         settled = whole
         for tokens, _ in ways:
+            if not tokens:
+                settled = ()
+                break
             while tokens[: len(settled)] != settled:
                 settled = settled[:-1]
-        if settled:
-            last, ways = settled[-1], [(tokens[len(settled) :], part) for tokens, part in ways]
-        state = settled, last, whole[len(settled) :], *ways
-        found = self._numbers.setdefault(state, len(self._states))
-        if found == len(self._states):
+        else:
+            if settled:
+                last, whole = settled[-1], whole[len(settled) :]
+                ways = [(tokens[len(settled) :], part) for tokens, part in ways]
+            if whole and all(tokens for tokens, _ in ways):
+                last = -1
+        state = last, whole, *ways
+        way = self._numbers.get(state)
+        if way is None:
+            way = self._numbers[state] = len(self._states), ()
             self._states.append(state)
-        self._next[number << 8 | byte] = found
-        return found
+        if settled:
+            way = way[0], settled
+        self._next[number << 8 | byte] = way
+        return way
 
     def encode(self, piece: bytes) -> list[int]:
         """Ids of one match. A match that is a token needs no reading."""
@@ -147,12 +166,12 @@ class Transducer:
             return [whole]
         if len(self._states) > MAX_STATES:
             self._forget()
-        number, ids = 0, []
+        number, ids, known = 0, [], self._next
         for byte in piece:
-            following = self._next.get(number << 8 | byte)
-            number = self.step(number, byte) if following is None else following
-            ids += self._states[number][0]
-        return [*ids, *self._states[number][2]]
+            number, settled = known.get(number << 8 | byte) or self.step(number, byte)
+            if settled:
+                ids += settled
+        return [*ids, *self._states[number][1]]
 
 
 class _Words(dict):
@@ -160,13 +179,22 @@ class _Words(dict):
     natural text repeats its words, and no match reaches from a word into the space after it."""
 
     def __init__(self, transducer: Transducer, pattern: str) -> None:
-        self.transducer, self._matches = transducer, regex.compile(pattern).finditer
+        self.transducer, self._matches = transducer, regex.compile(pattern).findall
+        self._older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        matches = (match[0].encode("utf-8", "surrogatepass") for match in self._matches(word))
-        ids = np.array([i for match in matches for i in self.transducer.encode(match)], "<u4").tobytes()
+        ids = self._older.get(word)
+        if ids is None:
+            plain = word.isascii() and word[word[0] == " " :].isalpha()
+            matches = () if plain else self._matches(word)
+            if len(matches) > 1:  # each is a word met before or after without its neighbours
+                ids = b"".join(map(self.__getitem__, matches))
+            else:
+                found = self.transducer.encode(word.encode("utf-8", "surrogatepass"))
+                ids = struct.pack(f"<{len(found)}I", *found)
         if len(word) <= MAX_CACHED_WORD:
-            if len(self) >= MAX_CACHED_WORDS:
+            if len(self) >= MAX_CACHED_WORDS // 2:  # words met again since the last time stay
+                self._older = dict(self)
                 self.clear()
             self[word] = ids
         return ids

@@ -1,6 +1,7 @@
 """The byte-level transducer against the tiktoken library and exact round trips."""
 
 import random
+from itertools import product
 
 import numpy as np
 import pytest
@@ -68,3 +69,19 @@ def test_documents_round_trip(spark, library):
     assert found == {i: library.encode_ordinary(text or "") for i, text, _ in rows}
     assert {r.doc_id: r.text for r in decode_documents(encoded, default_ranks()).collect()} == {i: t or "" for i, t, _ in rows}
     assert encode_documents(documents.where("false"), default_ranks()).collect() == []
+
+
+def test_words_with_the_same_end_share_states():
+    """Made-up words that differ in their first three letters only."""
+    transducer = byte_bpe.Transducer(read_ranks(default_ranks()))
+    for start in product(b"bdfgklmprtvz", b"aeiou", b"bdfgklmprtvz"):
+        transducer.encode(bytes(start) + b"qxjthornwick")
+    assert len(transducer._states) < 1300
+
+
+def test_plain_words_are_cut_only_where_a_match_ends(library):
+    """Made-up joints of plain letters with signs, other letters and white space."""
+    tokenizer = byte_bpe.Encoder(default_ranks())
+    for left, joint, right in product(["", " ", "\n", "  "], ["é", "'s", "'", ".", "7", "\x00", "\x7f", "\x85", "\xa0", "的", " ", "\n ", "²"], ["", "b", "é", " b"]):
+        text = f"{left}word{joint}{right}"
+        assert np.frombuffer(tokenizer.encode(text), "<u4").tolist() == library.encode_ordinary(text), text
