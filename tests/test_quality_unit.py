@@ -8,7 +8,7 @@ import pytest
 
 from orderlake.quality import ValidationFailed, evaluate_rules, gate, load_suite_json, retail_raw_suite, statistics
 from orderlake.quality.basic import basic_checks, with_reasons
-from orderlake.quality.rules import IN_SET, Rule, UnknownRuleKind
+from orderlake.quality.rules import BETWEEN, IN_SET, Rule, UnknownRuleKind
 from orderlake.schemas import RAW_TYPED_SCHEMA, TYPED_ORDER_SCHEMA
 
 
@@ -35,6 +35,20 @@ def test_bounds_are_inclusive_and_nan_is_outside(spark):
     assert res["retail_raw_suite.13"].unexpected_count == 1
 
 
+def test_range_rules_read_text_once_per_bound(spark):
+    texts = spark.createDataFrame([(t,) for t in ("0", "1", "5", "9", "1e400", "NaN", "abc", "", None)], "price string")
+    outside = {
+        (1, 5): ["0", "9", "1e400", "NaN", "abc", ""],
+        (1, None): ["0", "NaN", "abc", ""],
+        (None, 5): ["9", "1e400", "NaN", "abc", ""],
+        (None, None): ["NaN", "abc", ""],
+    }
+    for (low, high), expected in outside.items():
+        broken = texts.where(Rule("r", BETWEEN, "price", min_value=low, max_value=high).violation("string"))
+        assert [row.price for row in broken.collect()] == expected
+        assert broken._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") <= 2
+
+
 def test_regex_is_shape_only(spark):
     rows = [
         ("ORD1", "C1", "P1", "2031-02-30", 1, 1.0, "FOOD"),
